@@ -84,3 +84,32 @@ def train_and_save(spark: SparkSession, data_dir: str, model_dir: str | None = N
     path = model_dir or f"{base}/model"
     model.save(path)
     return NaiveBayesModel.load(spark, path).summary()
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+USABLE_TRAINING_ROWS_SQL = """
+select polarity, id, tweet from training_posts where polarity is not null and tweet is not null
+"""
+
+REJECTED_TRAINING_ROWS_SQL = """
+select id, polarity, tweet, case when polarity is null then 'bad_polarity' else 'null_text' end as reason
+from training_posts where polarity is null or tweet is null
+"""
+
+POLARITY_LABELS_SQL = """
+select distinct polarity, case when polarity = 0 then 'NEGATIVE' when polarity = 4 then 'POSITIVE'
+                               else 'NEUTRAL' end as label
+from training_posts where polarity is not null
+"""
+
+SENTENCE_LABEL_POLARITY_SQL = """
+select distinct sentiment,
+       case when sentiment in ('VERY_NEGATIVE', 'NEGATIVE') then 0.0
+            when sentiment in ('POSITIVE', 'VERY_POSITIVE') then 4.0 else 2.0 end as polarity
+from stored_posts
+"""
+
+EVALUATION_ROWS_SQL = f"""
+select id, polarity, tweet from ({USABLE_TRAINING_ROWS_SQL}) order by id, polarity, tweet limit 10000
+"""

@@ -101,3 +101,103 @@ def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_posts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_raw_posts(read_posts(spark, data_dir), load_terms(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+# Tracking phrases: the word runs of every keyword, phrases without words dropped.
+TRACKING_PHRASES_SQL = """
+select distinct regexp_extract_all(lower(keyword), '[\\p{L}\\p{Nd}_]+') as words
+from (
+  select unnest(case when regexp_replace(keywords, ',+$', '') = '' then []::varchar[]
+                     else string_split(regexp_replace(keywords, ',+$', ''), ',') end) as keyword
+  from topic_terms)
+where len(regexp_extract_all(lower(keyword), '[\\p{L}\\p{Nd}_]+')) > 0
+"""
+
+TRACKED_POSTS_SQL = f"""
+with phrases as ({TRACKING_PHRASES_SQL})
+select p.id, p.received_at from posts_raw p
+where not exists (select 1 from phrases)
+   or exists (select 1 from phrases ph
+              where list_has_all(regexp_extract_all(lower(p.text), '[\\p{{L}}\\p{{Nd}}_]+'), ph.words))
+"""
+
+ENGLISH_POSTS_SQL = "select id, received_at from posts_raw where lang = 'en'"
+
+ORIGINAL_POSTS_SQL = "select id, received_at from posts_raw where is_retweet = false"
+
+FEW_HASHTAGS_SQL = "select id, received_at from posts_raw where coalesce(len(hashtags), 0) < 5"
+
+# UTF-16 length: code points plus one for each code point above U+FFFF.
+UTF16_LENGTH_SQL = "(length(text) + length(regexp_replace(text, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')))"
+
+LONG_TEXT_SQL = f"select id, received_at from posts_raw where {UTF16_LENGTH_SQL} > 50"
+
+FOLLOWERS_SQL = "select id, received_at from posts_raw where \"user\".followers_count > 200"
+
+QUALITY_CONDITION_SQL = (f"lang = 'en' and is_retweet = false and coalesce(len(hashtags), 0) < 5 "
+                         f"and {UTF16_LENGTH_SQL} > 50 and \"user\".followers_count > 200")
+
+QUALITY_POSTS_SQL = f"select id, received_at from posts_raw where {QUALITY_CONDITION_SQL}"
+
+TRACKED_HASHTAG_LISTS_SQL = """
+with kws as (
+  select list(lower(keyword)) as kw from (
+    select unnest(case when regexp_replace(keywords, ',+$', '') = '' then []::varchar[]
+                       else string_split(regexp_replace(keywords, ',+$', ''), ',') end) as keyword
+    from topic_terms))
+select p.id, p.received_at,
+       list_transform(list_filter(coalesce(p.hashtags, []), lambda h: list_contains(kws.kw, lower(h.text))),
+                      lambda h: h.text) as tracked
+from posts_raw p, kws
+"""
+
+FIRST_DELIVERIES_SQL = """
+select id, min(received_at) as received_at,
+       arg_min(created_at, received_at) as created_at,
+       arg_min("user".followers_count, received_at) as followers_count,
+       count(*) as n_deliveries
+from posts_raw group by id
+"""
+
+FILTER_FUNNEL_SQL = f"""
+with phrases as ({TRACKING_PHRASES_SQL}),
+flags as (
+  select p.id,
+         (not exists (select 1 from phrases) or exists (select 1 from phrases ph
+            where list_has_all(regexp_extract_all(lower(p.text), '[\\p{{L}}\\p{{Nd}}_]+'), ph.words))) as s1,
+         coalesce(lang = 'en', false) as s2,
+         coalesce(is_retweet = false, false) as s3,
+         coalesce(len(hashtags), 0) < 5 as s4,
+         coalesce({UTF16_LENGTH_SQL} > 50, false) as s5,
+         coalesce("user".followers_count > 200, false) as s6
+  from posts_raw p),
+c as (
+  select count(*) as n0, count(*) filter (where s1) as n1, count(*) filter (where s1 and s2) as n2,
+         count(*) filter (where s1 and s2 and s3) as n3,
+         count(*) filter (where s1 and s2 and s3 and s4) as n4,
+         count(*) filter (where s1 and s2 and s3 and s4 and s5) as n5,
+         count(*) filter (where s1 and s2 and s3 and s4 and s5 and s6) as n6,
+         count(distinct id) filter (where s1 and s2 and s3 and s4 and s5 and s6) as n7
+  from flags)
+select * from (
+  select 0 as stage_no, 'landed' as stage, n0 as n_rows from c union all
+  select 1, 'tracked', n1 from c union all select 2, 'english', n2 from c union all
+  select 3, 'original', n3 from c union all select 4, 'few_hashtags', n4 from c union all
+  select 5, 'long_text', n5 from c union all select 6, 'followers', n6 from c union all
+  select 7, 'accepted', n7 from c)
+"""
+
+# Accepted posts: tracked, passing quality, first passing delivery per id.
+ACCEPTED_POSTS_SQL = f"""
+with phrases as ({TRACKING_PHRASES_SQL}),
+passing as (
+  select p.* from posts_raw p
+  where ({QUALITY_CONDITION_SQL})
+    and (not exists (select 1 from phrases) or exists (select 1 from phrases ph
+         where list_has_all(regexp_extract_all(lower(p.text), '[\\p{{L}}\\p{{Nd}}_]+'), ph.words))))
+select * exclude (rn) from (
+  select *, row_number() over (partition by id order by received_at) as rn from passing)
+where rn = 1
+"""

@@ -62,3 +62,15 @@ def stored_analyzer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return (posts.groupBy("sentiment", "sentiment_ml").agg(F.count(F.lit(1)).alias("n"))
             .withColumn("agree", label_to_polarity(F.col("sentiment"))
                         == ml_label_polarity(F.col("sentiment_ml"))))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+STORED_ANALYZER_AGREEMENT_SQL = """
+select sentiment, sentiment_ml, count(*) as n,
+       (case when sentiment in ('VERY_NEGATIVE', 'NEGATIVE') then 0
+             when sentiment in ('POSITIVE', 'VERY_POSITIVE') then 4 else 2 end)
+     = (case when sentiment_ml = 'NEGATIVE' then 0 when sentiment_ml = 'POSITIVE' then 4 else 2 end)
+       as agree
+from stored_posts group by sentiment, sentiment_ml
+"""

@@ -76,3 +76,89 @@ def compare_analyzers(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = model.predict(df, ["text"], "tokens", carry=["sentiment"])
     return scored.select("text", "sentiment",
                          polarity_to_label(F.col("polarity")).alias("sentiment_ml"))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+# \s and \w are spelled out as the ASCII classes the cleaning uses.
+_S = "[ \\t\\n\\x0B\\f\\r]"
+_W = "[A-Za-z0-9_]"
+
+CLEANED_TEXT_SQL = (
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+    "regexp_replace(lower(text), '\\n', '', 'g'),"
+    f" 'rt{_S}+@{_W}+', '', 'g'),"
+    f" '{_S}+@{_W}+', '', 'g'),"
+    f" '@{_W}+', '', 'g'),"
+    f" '{_S}+#{_W}+', '', 'g'),"
+    f" '#{_W}+', '', 'g'),"
+    f" '(?:https?|http?)://[A-Za-z0-9_/%.-]+', '', 'g'),"
+    f" '(?:https?|http?)://[A-Za-z0-9_/%.-]+{_S}+', '', 'g'),"
+    f" '(?:https?|http?)//[A-Za-z0-9_/%.-]+{_S}+', '', 'g'),"
+    f" '(?:https?|http?)//[A-Za-z0-9_/%.-]+', '', 'g'),"
+    " '[^ ''a-zA-Z0-9,.?!]', '', 'g')")
+
+CLEANED_TEXTS_SQL = f"select text, {CLEANED_TEXT_SQL} as cleaned from (select distinct text from posts_raw)"
+
+TEXTS_WITHOUT_STOP_WORDS_SQL = f"""
+with c as ({CLEANED_TEXTS_SQL}), s as (select list(distinct word) as stops from stop_words)
+select text, array_to_string(list_filter(string_split_regex(cleaned, '[^A-Za-z0-9_]+'),
+                                         lambda x: x <> '' and not list_contains(s.stops, x)), ' ')
+       as without_stop
+from c, s
+"""
+
+TEXT_TOKENS_SQL = f"""
+select text, case when cleaned = '' then ['']
+                  when rtrim(cleaned, ' ') = '' then []::varchar[]
+                  else string_split(rtrim(cleaned, ' '), ' ') end as tokens
+from ({CLEANED_TEXTS_SQL})
+"""
+
+TEXTS_WITHOUT_NON_BMP_SQL = """
+select text, regexp_replace(text, '[\\x{10000}-\\x{10FFFF}]', '', 'g') as stripped
+from (select distinct text from posts_raw)
+"""
+
+TEXT_SENTENCES_SQL = f"""
+with c as ({CLEANED_TEXTS_SQL}),
+l as (select text, list_filter(list_transform(
+        string_split(regexp_replace(cleaned, '([.?!]) +', '\\1' || chr(1), 'g'), chr(1)),
+        lambda s: trim(s, ' ')), lambda s: s <> '') as ss from c)
+select text, (i - 1)::int as pos, ss[i] as sentence, length(ss[i])::int as len
+from l, range(1, len(ss) + 1) as r(i)
+"""
+
+SENTENCE_CLASSES_SQL = f"""
+with s as ({TEXT_SENTENCES_SQL}),
+w as (select text, pos, unnest(regexp_extract_all(sentence, '[a-z0-9'']+')) as word from s),
+ws as (select w.text, w.pos, sum(coalesce(x.weight, 0)) as total
+       from w left join lexicon x on x.word = w.word group by w.text, w.pos)
+select s.text, s.pos, s.len, least(greatest(2 + coalesce(ws.total, 0), 0), 4)::int as cls
+from s left join ws on ws.text = s.text and ws.pos = s.pos
+"""
+
+TEXT_SENTIMENT_SQL = f"""
+with sc as ({SENTENCE_CLASSES_SQL}),
+agg as (select text, sum(cls * len)::double / sum(len) as weighted, avg(cls) as mean_cls,
+               arg_max(cls, len * 1000000 - pos) as main_cls
+        from sc group by text)
+select t.text, coalesce(agg.weighted, -1) as weighted, coalesce(agg.mean_cls, -1) as mean_cls,
+       coalesce(agg.main_cls, -1)::int as main_cls
+from (select distinct text from posts_raw) t left join agg on agg.text = t.text
+"""
+
+SENTENCE_CLASS_ROWS_SQL = f"select text, pos, cls from ({SENTENCE_CLASSES_SQL})"
+
+WEIGHTED_SENTIMENT_SQL = f"select text, weighted from ({TEXT_SENTIMENT_SQL})"
+
+SENTENCE_STATS_SQL = f"select text, mean_cls, main_cls from ({TEXT_SENTIMENT_SQL})"
+
+SENTENCE_LABELS_SQL = f"""
+select text, weighted,
+       case when weighted <= 0 then 'NOT_UNDERSTOOD' when weighted < 1 then 'VERY_NEGATIVE'
+            when weighted < 2 then 'NEGATIVE' when weighted < 3 then 'NEUTRAL'
+            when weighted < 4 then 'POSITIVE' when weighted < 5 then 'VERY_POSITIVE'
+            else 'NOT_UNDERSTOOD' end as label
+from ({TEXT_SENTIMENT_SQL})
+"""

@@ -22,3 +22,32 @@ def text_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = load_terms(spark, data_dir)
     return (read_posts(spark, data_dir).select("text").distinct()
             .select("text", terms.categorize(F.col("text")).alias("categories")))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+# Keywords of every term: cut at commas, trailing empty pieces dropped.
+TERM_KEYWORDS_SQL = """
+with pieces as (
+  select id as term_id,
+         case when regexp_replace(keywords, ',+$', '') = '' then []::varchar[]
+              else string_split(regexp_replace(keywords, ',+$', ''), ',') end as kws
+  from topic_terms)
+select term_id, (i - 1)::int as pos, kws[i] as keyword
+from pieces, range(1, len(kws) + 1) as r(i)
+"""
+
+TEXT_CATEGORIES_SQL = f"""
+with kw as ({TERM_KEYWORDS_SQL}),
+texts as (select distinct text from posts_raw),
+hits as (
+  select distinct t.text, k.term_id
+  from texts t join kw k on contains(lower(t.text), lower(k.keyword))),
+cats as (
+  select h.text, list({{'id': h.term_id::int, 'text': tt.name}} order by h.term_id) as categories
+  from hits h join topic_terms tt on tt.id = h.term_id group by h.text)
+select t.text, coalesce(c.categories, []) as categories
+from texts t left join cats c on c.text = t.text
+"""
+
+TERMS_TABLE_SQL = "select id, name, keywords from topic_terms"

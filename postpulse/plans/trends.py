@@ -31,3 +31,49 @@ def top_hashtags_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trends_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_messages(top_hashtags(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+HASHTAG_OCCURRENCES_SQL = """
+select id, received_at, created_at, (i - 1)::int as pos, lower(hashtags[i].text) as tag
+from posts_raw, range(1, coalesce(len(hashtags), 0) + 1) as r(i)
+"""
+
+
+def _window_counts_sql(time_col: str) -> str:
+    # Each occurrence falls in the six windows [end - 60 s, end) whose end is
+    # a multiple of 10 s after its time.
+    return f"""
+with o as ({HASHTAG_OCCURRENCES_SQL}),
+e as (select tag, (floor(epoch_us({time_col}) / 10000000) + k) * 10000000 as end_us
+      from o, range(1, 7) as r(k))
+select make_timestamptz((end_us - 60000000)::bigint) as window_start,
+       make_timestamptz(end_us::bigint) as window_end, tag, count(*) as n
+from e group by end_us, tag
+"""
+
+
+HASHTAG_WINDOW_COUNTS_SQL = _window_counts_sql("created_at")
+
+
+def _top_sql(counts_sql: str) -> str:
+    return f"""
+select window_end, rank::int as rank, tag, n from (
+  select window_end, tag, n,
+         row_number() over (partition by window_end order by n desc, tag asc) as rank
+  from ({counts_sql}))
+where rank <= 10
+"""
+
+
+TOP_HASHTAGS_SQL = _top_sql(HASHTAG_WINDOW_COUNTS_SQL)
+
+ARRIVAL_TIME_TOP_HASHTAGS_SQL = _top_sql(_window_counts_sql("received_at"))
+
+TOP_HASHTAGS_JSON_SQL = f"""
+select window_end, to_json(list({{'_1': n, '_2': tag}} order by rank))::varchar as payload
+from ({TOP_HASHTAGS_SQL}) group by window_end
+"""
+
+TRENDS_OUTBOX_SQL = f"select 'topHashtags' as channel, window_end, payload from ({TOP_HASHTAGS_JSON_SQL})"
