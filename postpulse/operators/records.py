@@ -42,10 +42,10 @@ def bad_wire_records(records: DataFrame) -> DataFrame:
                     F.lit("bad_time").alias("reason")))
 
 
-def from_wire(records: DataFrame) -> DataFrame:
-    """Valid transport records decoded into post rows."""
+def from_wire(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Valid transport records decoded into post rows (plus any ``extra`` columns)."""
     return (with_wire_time(records).where(F.col("_ts").isNotNull())
-            .select("wire_partition", "wire_offset", "id", "full_text", "location",
+            .select("wire_partition", "wire_offset", *(extra or []), "id", "full_text", "location",
                     F.col("_ts").alias("created_at"),
                     F.col("hashtags"),
                     F.struct(F.col("user.id").alias("id"),

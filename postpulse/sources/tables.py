@@ -49,3 +49,19 @@ def read_lexicon(spark: SparkSession, base: str) -> DataFrame:
 
 def read_stop_words(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "stop_words").select(F.col("word").cast("string"))
+
+
+def stream_path(spark: SparkSession, base: str, name: str) -> str:
+    """A path a file stream source can follow for a stored table.
+
+    A table stored as a folder is followed as that folder. A table stored as
+    one file is followed through a glob that matches just that file, since a
+    file stream source needs a folder or a glob.
+    """
+    path = table_path(base, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
