@@ -139,3 +139,15 @@ def landed_posts(spark: SparkSession, data_dir: str, source: str | None = None,
     (out.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoints/reader")
      .trigger(**CATCH_UP).start(f"{root}/landed").awaitTermination())
     return spark.read.parquet(f"{root}/landed")
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+LANDED_POSTS_SQL = """
+select id, received_at, created_at, lang, text, len(hashtags)::int as n_hashtags from posts_raw
+"""
+
+WIRE_POSITIONS_SQL = """
+select distinct wire_partition, wire_offset, id, full_text, location, created_at, "user".id as user_id
+from wire_records
+"""
