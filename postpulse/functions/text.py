@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postpulse.functions.bind import let
+
 # The cleaning steps, applied in this order to lower-cased text. Each deletes
 # every match and inserts nothing; \w and \s are ASCII-only (Java regex).
 CLEANING_PATTERNS = [
@@ -61,11 +63,12 @@ def tokenize(cleaned: Column | str) -> Column:
     '' gives [''], text of only spaces gives [], otherwise trailing spaces are
     dropped and leading or inner empty tokens are kept.
     """
-    c = _col(cleaned)
-    stripped = F.rtrim(c)
-    return (F.when(c == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, " ", -1)))
+    def cut(c: Column) -> Column:
+        stripped = F.rtrim(c)
+        return (F.when(c == "", F.array(F.lit("")))
+                .when(stripped == "", F.array().cast("array<string>"))
+                .otherwise(F.split(stripped, " ", -1)))
+    return let(_col(cleaned), cut)
 
 
 def strip_non_bmp(text: Column | str) -> Column:
@@ -99,3 +102,17 @@ def sentences(cleaned: Column | str) -> Column:
 
 def sentence_words(sentence: Column | str) -> Column:
     return F.regexp_extract_all(_col(sentence), F.lit(SENTENCE_WORD), F.lit(0))
+
+
+def explode_elements(df, array_col: str, *keep: str, alias: str = "element", with_pos: bool = False):
+    """One row per array element, keeping ``keep`` columns; empty or null arrays give no rows.
+
+    Uses the outer form plus a null filter: the plain form makes Spark infer a
+    "non-empty" filter that it places below the projection, which would copy
+    the expression producing the array (such as text cleaning) into it.
+    """
+    if with_pos:
+        out = df.select(*keep, F.posexplode_outer(array_col).alias("pos", alias))
+        return out.where(F.col("pos").isNotNull())
+    out = df.select(*keep, F.explode_outer(array_col).alias(alias))
+    return out.where(F.col(alias).isNotNull())

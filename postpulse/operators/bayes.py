@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.text import explode_elements
+
 NUM_FEATURES = 1 << 20
 SMOOTHING = 1.0
 
@@ -38,7 +40,7 @@ def feature_of(token: Column) -> Column:
 
 def hash_features(df: DataFrame, keys: list[str], tokens: str = "tokens") -> DataFrame:
     """Raw term counts per key: keys, feature, tf. Keys with no tokens give no rows."""
-    return (df.select(*keys, F.explode(tokens).alias("_tok"))
+    return (explode_elements(df, tokens, *keys, alias="_tok")
             .groupBy(*keys, feature_of(F.col("_tok")).alias("feature"))
             .agg(F.count(F.lit(1)).alias("tf")))
 
@@ -63,7 +65,7 @@ class NaiveBayesModel:
     def train(cls, docs: DataFrame, label: str = "label", tokens: str = "tokens") -> "NaiveBayesModel":
         """Fit on every row of ``docs`` (duplicates counted)."""
         labeled = docs.select(F.col(label).cast("int").alias("label"), F.col(tokens).alias("tokens"))
-        n_cf = (labeled.select("label", F.explode("tokens").alias("_tok"))
+        n_cf = (explode_elements(labeled, "tokens", "label", alias="_tok")
                 .groupBy("label", feature_of(F.col("_tok")).alias("feature"))
                 .agg(F.count(F.lit(1)).alias("n_cf")))
         per_class = (labeled.groupBy("label")

@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import sentence_words, sentences
+from postpulse.functions.bind import let
+from postpulse.functions.text import explode_elements, sentence_words, sentences
 
 # Lexicons up to this many words become a literal map; larger ones are joined.
 MAX_LITERAL_LEXICON = 2_000
@@ -57,7 +58,8 @@ class Lexicon:
 
 def sentence_table(df: DataFrame, keys: list[str], cleaned: str = "cleaned") -> DataFrame:
     """One row per sentence: keys, pos (0-based), sentence, len."""
-    return (df.select(*keys, F.posexplode(sentences(F.col(cleaned))).alias("pos", "sentence"))
+    with_sentences = df.select(*keys, sentences(F.col(cleaned)).alias("_sentences"))
+    return (explode_elements(with_sentences, "_sentences", *keys, alias="sentence", with_pos=True)
             .select(*keys, F.col("pos").cast("int").alias("pos"), "sentence",
                     F.length("sentence").cast("int").alias("len")))
 
@@ -69,7 +71,8 @@ def score_sentence_table(sent: DataFrame, keys: list[str], lexicon: Lexicon | No
     if fn is not None:
         return sent.withColumn("cls", fn(F.col("sentence")))
     # Large lexicon: explode the words and join; Spark picks the join strategy.
-    words = sent.select(*keys, "pos", F.explode(sentence_words("sentence")).alias("word"))
+    words = explode_elements(sent.withColumn("_words", sentence_words("sentence")), "_words",
+                             *keys, "pos", alias="word")
     sums = (words.join(lexicon.table, "word", "inner")
             .groupBy(*keys, "pos").agg(F.sum("weight").alias("total")))
     return (sent.join(sums, [*keys, "pos"], "left")
@@ -77,6 +80,13 @@ def score_sentence_table(sent: DataFrame, keys: list[str], lexicon: Lexicon | No
 
 
 def _rollup_arrays(classes: Column, lengths: Column) -> dict[str, Column]:
+    """weighted, mean_cls and main_cls from per-sentence classes and lengths."""
+    bound = let(F.struct(classes.alias("c"), lengths.alias("l")),
+                lambda s: F.struct(*[e.alias(n) for n, e in _rollup(s["c"], s["l"]).items()]))
+    return {n: bound[n] for n in ("weighted", "mean_cls", "main_cls")}
+
+
+def _rollup(classes: Column, lengths: Column) -> dict[str, Column]:
     pairs = F.arrays_zip(classes.alias("c"), lengths.alias("l"))
     n = F.size(classes)
     total_len = F.aggregate(lengths, F.lit(0).cast("long"), lambda a, x: a + x)
@@ -110,12 +120,13 @@ def sentiment_columns(df: DataFrame, keys: list[str], cleaned: str = "cleaned",
     """Add weighted, mean_cls, main_cls and sentiment to every row (none dropped)."""
     fn = scorer or (lexicon.scorer() if lexicon else None)
     if fn is not None:
-        sents = sentences(F.col(cleaned))
-        classes = F.transform(sents, lambda s: fn(s))
-        lengths = F.transform(sents, lambda s: F.length(s))
-        out = df
-        for name, expr in _rollup_arrays(classes, lengths).items():
-            out = out.withColumn(name, expr)
+        def rollup(sents: Column) -> Column:
+            arrays = _rollup_arrays(F.transform(sents, lambda s: fn(s)),
+                                    F.transform(sents, lambda s: F.length(s)))
+            return F.struct(*[e.alias(n) for n, e in arrays.items()])
+        out = df.withColumn("_rollup", let(sentences(F.col(cleaned)), rollup))
+        out = out.select("*", *[F.col("_rollup")[n].alias(n)
+                                for n in ("weighted", "mean_cls", "main_cls")]).drop("_rollup")
         return out.withColumn("sentiment", score_to_label(F.col("weighted")))
     # Join path: score the sentence table and roll it up per key.
     scored = score_sentence_table(sentence_table(df, keys, cleaned), keys, lexicon)

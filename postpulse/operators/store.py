@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import strip_non_bmp
+from postpulse.functions.text import explode_elements, strip_non_bmp
 
 # New dimension ids live above 2^62, far from the stored sequential ids.
 _ID_MASK = (1 << 62) - 1
@@ -60,14 +60,13 @@ def post_rows(posts: DataFrame) -> DataFrame:
 
 
 def post_term_links(posts: DataFrame) -> DataFrame:
-    return posts.select(F.col("id").alias("post_id"),
-                        F.explode("categories").alias("c")).select(
-        "post_id", F.col("c.id").alias("term_id"))
+    return explode_elements(posts.withColumnRenamed("id", "post_id"), "categories", "post_id",
+                            alias="c").select("post_id", F.col("c.id").alias("term_id"))
 
 
 def hashtag_occurrences(posts: DataFrame) -> DataFrame:
-    return (posts.select(F.col("id").alias("post_id"), "created_at",
-                         F.posexplode("hashtags").alias("pos", "h"))
+    return (explode_elements(posts.withColumnRenamed("id", "post_id"), "hashtags", "post_id",
+                             "created_at", alias="h", with_pos=True)
             .select("post_id", "created_at", F.col("pos").cast("int").alias("pos"),
                     F.col("h.text").alias("spelling"), F.lower(F.col("h.text")).alias("key")))
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.bind import let
+
 # Keyword lists larger than this are not folded into the plan.
 MAX_TERM_KEYWORDS = 50_000
 
@@ -86,22 +88,41 @@ class TopicTerms:
         phrases = self.phrases
         if not phrases:
             return F.lit(True)
-        words = tracking_words(text)
-        literal = F.array(*[F.array(*[F.lit(w) for w in p]) for p in phrases])
-        return F.exists(literal, lambda p: F.forall(p, lambda w: F.array_contains(words, w)))
+        singles = sorted({p[0] for p in phrases if len(p) == 1})
+
+        def matches(words: Column) -> Column:
+            test = F.lit(False)
+            if singles:
+                test = F.arrays_overlap(words, F.array(*[F.lit(w) for w in singles]))
+            for p in phrases:
+                if len(p) > 1:
+                    every = F.lit(True)
+                    for w in p:
+                        every = every & F.array_contains(words, F.lit(w))
+                    test = test | every
+            return test
+
+        return F.coalesce(let(tracking_words(text), matches), F.lit(False))
 
     def categorize(self, text: Column) -> Column:
         """Terms with a keyword occurring in the lower-cased text, ordered by id."""
         if not self.terms:
             return F.array().cast("array<struct<id:int,text:string>>")
-        lowered = F.lower(text)
-        literal = F.array(*[
-            F.struct(F.lit(t.id).cast("int").alias("id"), F.lit(t.name).alias("text"),
-                     F.array(*[F.lit(k.lower()) for k in t.keywords]).cast("array<string>")
-                     .alias("kw"))
-            for t in sorted(self.terms, key=lambda t: t.id)])
-        hits = F.filter(literal, lambda t: F.exists(t["kw"], lambda k: F.contains(lowered, k)))
-        return F.transform(hits, lambda t: F.struct(t["id"].alias("id"), t["text"].alias("text")))
+        empty = F.array().cast("array<struct<id:int,text:string>>")
+        terms = sorted(self.terms, key=lambda t: t.id)
+
+        def matching(lowered: Column) -> Column:
+            parts = []
+            for t in terms:
+                hit = F.lit(False)
+                for k in sorted(set(k.lower() for k in t.keywords)):
+                    hit = hit | F.contains(lowered, F.lit(k))
+                entry = F.array(F.struct(F.lit(t.id).cast("int").alias("id"),
+                                         F.lit(t.name).alias("text")))
+                parts.append(F.when(hit, entry).otherwise(empty))
+            return F.concat(*parts)
+
+        return F.when(text.isNotNull(), let(F.lower(text), matching))
 
     def tracked_hashtags(self, hashtags: Column) -> Column:
         """A post's hashtags whose lower-cased text equals a keyword, in order, repeats kept."""

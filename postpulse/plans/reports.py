@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.formats import hour_floor
+from postpulse.functions.text import explode_elements
 from postpulse.operators.evaluate import label_to_polarity, ml_label_polarity
 from postpulse.plans.inputs import accepted_enriched
 from postpulse.sources.tables import read_stored_posts
@@ -22,8 +23,10 @@ def _is(col: str, value: str):
 
 def term_sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = accepted_enriched(spark, data_dir)
-    rows = posts.select(F.explode("categories.id").alias("term_id"),
-                        hour_floor(F.col("created_at")).alias("hour"), "sentiment_ml", "sentiment")
+    rows = explode_elements(posts.select(F.col("categories.id").alias("ids"),
+                                         hour_floor(F.col("created_at")).alias("hour"),
+                                         "sentiment_ml", "sentiment"),
+                            "ids", "hour", "sentiment_ml", "sentiment", alias="term_id")
     return rows.groupBy("term_id", "hour").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(_is("sentiment_ml", "POSITIVE")).alias("n_positive"),
@@ -34,7 +37,8 @@ def term_sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = accepted_enriched(spark, data_dir)
-    per_post = (posts.select("id", "sentiment_ml", F.explode("hashtags.text").alias("t"))
+    tags = posts.select("id", "sentiment_ml", F.col("hashtags.text").alias("tags"))
+    per_post = (explode_elements(tags, "tags", "id", "sentiment_ml", alias="t")
                 .groupBy(F.lower(F.col("t")).alias("tag"), "id", "sentiment_ml")
                 .agg(F.count(F.lit(1)).alias("occ")))
     return per_post.groupBy("tag").agg(

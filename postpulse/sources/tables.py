@@ -22,12 +22,26 @@ def read_table(spark: SparkSession, base: str, name: str,
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on an input that arrives in fewer splits than that.
+
+    A table read in fewer splits than the default parallelism is small (each
+    split is at most spark.sql.files.maxPartitionBytes), so spreading it
+    costs a small shuffle and lets the per-row text work use all cores. A
+    large table already has more splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_posts(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "posts_raw", schemas.RAW_POST)
+    return spread(read_table(spark, base, "posts_raw", schemas.RAW_POST))
 
 
 def read_wire_records(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "wire_records", schemas.WIRE_ENVELOPE)
+    return spread(read_table(spark, base, "wire_records", schemas.WIRE_ENVELOPE))
 
 
 def read_stored_users(spark: SparkSession, base: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_table, spread
 
 
 def read_training_table(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "training_posts", schemas.TRAINING_ROW)
+    return spread(read_table(spark, base, "training_posts", schemas.TRAINING_ROW))
 
 
 def read_training_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
