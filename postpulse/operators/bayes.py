@@ -51,46 +51,61 @@ def polarity_to_label(polarity: Column) -> Column:
             .otherwise("NEUTRAL"))
 
 
+# Feature value of the one marker row each document adds, so that document
+# counts come out of the same aggregate as the token counts.
+DOC_MARKER = -1
+
+
 @dataclass
 class NaiveBayesModel:
-    """Class table (label, n_docs, n_tokens, log_prior) and feature table
-    (label, feature, n_cf, log_likelihood)."""
+    """Counts per (label, feature), with one marker row per label holding the
+    number of documents. Class and feature tables are derived from them:
+    classes (label, n_docs, n_tokens, log_prior) and features (label, feature,
+    n_cf, log_likelihood)."""
 
-    classes: DataFrame
-    features: DataFrame
+    counts: DataFrame
 
     # -- training -------------------------------------------------------------
 
     @classmethod
     def train(cls, docs: DataFrame, label: str = "label", tokens: str = "tokens") -> "NaiveBayesModel":
-        """Fit on every row of ``docs`` (duplicates counted)."""
-        labeled = docs.select(F.col(label).cast("int").alias("label"), F.col(tokens).alias("tokens"))
-        n_cf = (explode_elements(labeled, "tokens", "label", alias="_tok")
-                .groupBy("label", feature_of(F.col("_tok")).alias("feature"))
-                .agg(F.count(F.lit(1)).alias("n_cf")))
-        per_class = (labeled.groupBy("label")
-                     .agg(F.count(F.lit(1)).alias("n_docs"),
-                          F.sum(F.size("tokens")).cast("long").alias("n_tokens")))
-        # Class statistics are K rows; the totals over them are a tiny aggregate.
-        totals = per_class.agg(F.sum("n_docs").alias("_n"), F.count(F.lit(1)).alias("_k"))
-        classes = (per_class.crossJoin(F.broadcast(totals))
-                   .select("label", "n_docs", "n_tokens",
-                           F.log((F.col("n_docs") + SMOOTHING)
-                                 / (F.col("_n") + F.col("_k") * SMOOTHING)).alias("log_prior")))
-        features = (n_cf.join(F.broadcast(classes.select("label", "n_tokens")), "label")
-                    .select("label", "feature", "n_cf",
-                            F.log((F.col("n_cf") + SMOOTHING)
-                                  / (F.col("n_tokens") + NUM_FEATURES * SMOOTHING))
-                            .alias("log_likelihood")))
-        return cls(classes, features)
+        """Fit on every row of ``docs`` (duplicates counted), in one pass over them."""
+        features = F.concat(F.array(F.lit(DOC_MARKER)),
+                            F.transform(F.col(tokens), lambda t: feature_of(t)))
+        per_doc = docs.select(F.col(label).cast("int").alias("label"), features.alias("_f"))
+        counts = (explode_elements(per_doc, "_f", "label", alias="feature")
+                  .groupBy("label", "feature").agg(F.count(F.lit(1)).alias("n")))
+        return cls(counts)
 
     def save(self, path: str) -> None:
-        self.classes.write.mode("overwrite").parquet(f"{path}/classes")
-        self.features.repartition("feature").write.mode("overwrite").parquet(f"{path}/features")
+        self.counts.repartition("label").write.mode("overwrite").parquet(f"{path}/counts")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
-        return cls(spark.read.parquet(f"{path}/classes"), spark.read.parquet(f"{path}/features"))
+        return cls(spark.read.parquet(f"{path}/counts"))
+
+    @property
+    def classes(self) -> DataFrame:
+        per_class = (self.counts.groupBy("label").agg(
+            F.sum(F.when(F.col("feature") == DOC_MARKER, F.col("n"))).cast("long").alias("n_docs"),
+            F.coalesce(F.sum(F.when(F.col("feature") != DOC_MARKER, F.col("n"))), F.lit(0))
+            .cast("long").alias("n_tokens")))
+        # K rows; the totals over them are a one-row aggregate.
+        totals = per_class.agg(F.sum("n_docs").alias("_n"), F.count(F.lit(1)).alias("_k"))
+        return (per_class.crossJoin(F.broadcast(totals))
+                .select("label", "n_docs", "n_tokens",
+                        F.log((F.col("n_docs") + SMOOTHING)
+                              / (F.col("_n") + F.col("_k") * SMOOTHING)).alias("log_prior")))
+
+    @property
+    def features(self) -> DataFrame:
+        seen = self.counts.where(F.col("feature") != DOC_MARKER).select(
+            "label", "feature", F.col("n").alias("n_cf"))
+        return (seen.join(F.broadcast(self.classes.select("label", "n_tokens")), "label")
+                .select("label", "feature", "n_cf",
+                        F.log((F.col("n_cf") + SMOOTHING)
+                              / (F.col("n_tokens") + NUM_FEATURES * SMOOTHING))
+                        .alias("log_likelihood")))
 
     def model_rows(self) -> DataFrame:
         """Class rows (feature null) plus one row per class and seen feature."""
