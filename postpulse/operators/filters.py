@@ -19,12 +19,15 @@ MIN_FOLLOWERS = 200       # keep posts whose author has more followers than this
 LANGUAGE = "en"
 
 
+# Each rule is null where its field is null, which a filter treats as false.
+# They stay plain comparisons so that Parquet scans can use them.
+
 def is_language(lang: str = LANGUAGE) -> Column:
-    return F.coalesce(F.col("lang") == F.lit(lang), F.lit(False))
+    return F.col("lang") == F.lit(lang)
 
 
 def is_original() -> Column:
-    return F.coalesce(~F.col("is_retweet"), F.lit(False))
+    return F.col("is_retweet") == F.lit(False)
 
 
 def has_few_hashtags(limit: int = MAX_HASHTAGS) -> Column:
@@ -32,11 +35,11 @@ def has_few_hashtags(limit: int = MAX_HASHTAGS) -> Column:
 
 
 def has_long_text(min_units: int = MIN_TEXT_UNITS) -> Column:
-    return F.coalesce(utf16_length(F.col("text")) > min_units, F.lit(False))
+    return utf16_length(F.col("text")) > min_units
 
 
 def has_followers(min_followers: int = MIN_FOLLOWERS) -> Column:
-    return F.coalesce(F.col("user.followers_count") > min_followers, F.lit(False))
+    return F.col("user.followers_count") > min_followers
 
 
 def quality_rule(lang: str = LANGUAGE, max_hashtags: int = MAX_HASHTAGS,

@@ -18,6 +18,7 @@ from postpulse import schemas
 from postpulse.operators.filters import first_delivery, quality_rule
 from postpulse.operators.records import bad_wire_records, from_wire, to_wire
 from postpulse.plans.inputs import Enrichment
+from postpulse.sources.tables import spread
 from postpulse.streaming.fan_out import PostStore
 from postpulse.streaming.tables import BatchTables
 from postpulse.streaming.trends import DEFAULT_WATERMARK, TrendStore, start_trend_query
@@ -71,7 +72,7 @@ def start_direct_job(spark: SparkSession, posts: DataFrame, enrichment: Enrichme
                      watermark: str = DEFAULT_WATERMARK) -> RunningJob:
     """Follow landed posts: accept, enrich, store and publish; trends alongside."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         try:
             accepted = accept_batch(batch, enrichment, post_store.accepted_before(batch_id))
             enriched = enrichment.enrich_direct(accepted, ["id"], carry=["received_at"])
@@ -111,7 +112,7 @@ def start_producer_job(spark: SparkSession, posts: DataFrame, enrichment: Enrich
                        watermark: str = DEFAULT_WATERMARK) -> RunningJob:
     """Follow landed posts and send the accepted ones as transport records, unscored."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         try:
             accepted = accept_batch(batch, enrichment, outbox.sent_before(batch_id))
             outbox.write_batch(to_wire(accepted), batch_id)
@@ -171,7 +172,7 @@ def start_consumer_job(spark: SparkSession, records: DataFrame, enrichment: Enri
                        trigger: dict | None = None) -> RunningJob:
     """Consume transport records: quarantine bad times, enrich all, store and publish."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         try:
             fresh = wire_log.new_records(batch, batch_id)
             wire_log.write_batch(fresh, batch_id)
