@@ -45,7 +45,9 @@ def hashtags_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_hashtag_links(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = tables.read_stored_hashtags(spark, data_dir)
-    new = _new(spark, data_dir)
+    # Used twice below: written once to the checkpoint folder instead of
+    # being enriched twice.
+    new = _new(spark, data_dir).checkpoint()
     dim = stored.unionByName(store.hashtag_additions(stored, new))
     return store.post_hashtag_links(new, dim).select("post_id", "pos", "hashtag_text")
 
