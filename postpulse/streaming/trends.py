@@ -50,20 +50,26 @@ class TrendStore:
         return (counts.groupBy("window_end", "tag")
                 .agg(F.max_by("n", "batch_id").alias("n")))
 
-    def _threshold(self, before: int) -> int | None:
-        row = self.tables.read("trend_progress", PROGRESS, before=before).agg(
-            F.max("max_end_us")).first()[0]
-        return None if row is None else row - WINDOW_MICROS - self.delay_us
+    def _thresholds(self, batch_id: int) -> tuple[int | None, int | None]:
+        """Closing thresholds (window end, microseconds) before and after this batch."""
+        row = self.tables.read("trend_progress", PROGRESS, before=batch_id + 1).agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("max_end_us"))).alias("prev"),
+            F.max("max_end_us").alias("now")).first()
+        lag = WINDOW_MICROS + self.delay_us
+        return (None if row["prev"] is None else row["prev"] - lag,
+                None if row["now"] is None else row["now"] - lag)
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         rows = updates.select(F.col("window.end").alias("window_end"), "tag",
-                              F.col("count").alias("n"))
-        self.tables.write("trend_counts", rows, batch_id, ["window_end"])
-        max_end = self.tables.read("trend_counts", COUNTS).where(F.col("batch_id") == batch_id) \
-            .agg(F.max(F.unix_micros("window_end"))).first()[0]
+                              F.col("count").alias("n")).persist()
+        try:
+            max_end = rows.agg(F.max(F.unix_micros("window_end"))).first()[0]
+            self.tables.write("trend_counts", rows, batch_id, ["window_end"])
+        finally:
+            rows.unpersist()
         progress = self.spark.createDataFrame([(max_end,)], PROGRESS)
         self.tables.write("trend_progress", progress, batch_id)
-        prev, now = self._threshold(batch_id), self._threshold(batch_id + 1)
+        prev, now = self._thresholds(batch_id)
         if now is None or (prev is not None and now <= prev):
             self.tables.write("trends", self.spark.createDataFrame([], MESSAGES), batch_id)
             return
