@@ -19,10 +19,12 @@ def read_training_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
 
     A field that is not an integer polarity reads as null and is then
     rejected, instead of failing the job. Doubled quotes inside a quoted
-    field are read as one quote.
+    field are read as one quote, and a quoted empty text stays an empty
+    (usable) text; only a missing field is null.
     """
     return (spark.read.schema(schemas.TRAINING_ROW)
             .option("header", "false").option("mode", "PERMISSIVE")
+            .option("nullValue", "\u0000")
             .option("encoding", encoding).option("escape", escape).csv(path))
 
 

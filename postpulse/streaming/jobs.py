@@ -90,11 +90,18 @@ def start_direct_job(spark: SparkSession, posts: DataFrame, enrichment: Enrichme
     return job
 
 
+# Spark's Avro file format, addressed by class name: the short name needs the
+# external Avro module registered, the class ships with Spark.
+AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
+
+
 class WireOutbox:
-    """Transport records written per batch: the folder form of the transport topic."""
+    """Transport records written per batch: the folder form of the transport topic.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.tables = BatchTables(spark, root)
+    Records carry no key. ``fmt`` is "parquet" or AVRO_FORMAT."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self.tables = BatchTables(spark, root, fmt)
 
     def sent_before(self, batch_id: int) -> DataFrame:
         return self.tables.read("wire", schemas.WIRE_RECORD, before=batch_id).select("id")

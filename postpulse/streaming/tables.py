@@ -1,6 +1,6 @@
 """Sink tables written once per micro-batch, safe to replay.
 
-Each table is Parquet partitioned by ``batch_id``. A batch overwrites only
+Each table is Parquet (or another file format) partitioned by ``batch_id``. A batch overwrites only
 its own partition (dynamic partition overwrite), so a retried or replayed
 batch replaces what it wrote before and adds nothing twice. Readers that
 must not see the current batch read the partitions before it.
@@ -14,10 +14,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 
 class BatchTables:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._schemas: dict[str, StructType] = {}
+        self.fmt = fmt
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -30,21 +30,20 @@ class BatchTables:
 
     def write(self, name: str, df: DataFrame, batch_id: int, sort_by: list[str] | None = None) -> None:
         """Replace this batch's partition of the table with ``df``."""
-        self._schemas[name] = df.schema
         out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if sort_by:
             # Clustered by key, so min/max statistics let later readers skip
             # row groups outside a key range.
             out = out.sortWithinPartitions(*sort_by)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(name)))
+         .partitionBy("batch_id").format(self.fmt).save(self.path(name)))
 
     def read(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
         """All rows of the table (or of the batches before ``before``)."""
         full = StructType(schema.fields + [StructField("batch_id", LongType())])
         if not self.exists(name):
             return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(full).parquet(self.path(name))
+        df = self.spark.read.schema(full).format(self.fmt).load(self.path(name))
         if before is not None:
             df = df.where(F.col("batch_id") < before)
         return df
