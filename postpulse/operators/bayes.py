@@ -30,6 +30,10 @@ from postpulse.functions.text import explode_elements
 NUM_FEATURES = 1 << 20
 SMOOTHING = 1.0
 
+# Labels are sentiment polarities; a corpus with more distinct labels than
+# this is not a sentiment corpus.
+MAX_CLASSES = 1_000
+
 # Broadcast the per-feature model when its worst-case size is below this.
 MAX_BROADCAST_MODEL_BYTES = 256 << 20
 
@@ -101,7 +105,8 @@ class NaiveBayesModel:
     def features(self) -> DataFrame:
         seen = self.counts.where(F.col("feature") != DOC_MARKER).select(
             "label", "feature", F.col("n").alias("n_cf"))
-        return (seen.join(F.broadcast(self.classes.select("label", "n_tokens")), "label")
+        # One row per class: adaptive execution broadcasts it once it sees its size.
+        return (seen.join(self.classes.select("label", "n_tokens"), "label")
                 .select("label", "feature", "n_cf",
                         F.log((F.col("n_cf") + SMOOTHING)
                               / (F.col("n_tokens") + NUM_FEATURES * SMOOTHING))
@@ -129,6 +134,9 @@ class NaiveBayesModel:
         """(label, log_prior, log of the unseen-feature likelihood) per class.
 
         The class table has one row per distinct label, so it is small."""
+        n = self.counts.where(F.col("feature") == DOC_MARKER).count()
+        if n > MAX_CLASSES:
+            raise ValueError(f"{n} distinct labels; a sentiment model takes at most {MAX_CLASSES}")
         rows = self.classes.orderBy("label").collect()
         return [(r["label"], r["log_prior"],
                  -math.log(r["n_tokens"] + NUM_FEATURES * SMOOTHING)) for r in rows]

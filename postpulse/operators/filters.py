@@ -45,9 +45,10 @@ def has_followers(min_followers: int = MIN_FOLLOWERS) -> Column:
 def quality_rule(lang: str = LANGUAGE, max_hashtags: int = MAX_HASHTAGS,
                  min_text_units: int = MIN_TEXT_UNITS,
                  min_followers: int = MIN_FOLLOWERS) -> Column:
-    """All five quality rules together."""
-    return (is_language(lang) & is_original() & has_few_hashtags(max_hashtags)
-            & has_long_text(min_text_units) & has_followers(min_followers))
+    """All five quality rules together; the text-length rule, the only one
+    that reads the text, is evaluated last."""
+    return (is_language(lang) & is_original() & has_followers(min_followers)
+            & has_few_hashtags(max_hashtags) & has_long_text(min_text_units))
 
 
 def quality_filter(posts: DataFrame, **thresholds) -> DataFrame:

@@ -62,7 +62,7 @@ class RunningJob:
 
 def accept_batch(batch: DataFrame, enrichment: Enrichment, earlier_ids: DataFrame) -> DataFrame:
     """Tracked quality posts of a batch, first delivery per id, not accepted before."""
-    passing = batch.where(enrichment.terms.track(F.col("text")) & quality_rule())
+    passing = batch.where(quality_rule() & enrichment.terms.track(F.col("text")))
     return _without_earlier(first_delivery(passing), earlier_ids)
 
 
