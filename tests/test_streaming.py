@@ -110,3 +110,41 @@ def test_consumer_over_batches(spark, sf001):
     assert enriched.select("id").distinct().count() == enriched.count()
     decoded_ids = batch_store.decoded_wire_posts(spark, sf001).select("id").distinct()
     assert same(enriched.select("id"), decoded_ids)
+
+
+def test_crash_in_the_middle_of_a_batch_then_resume(spark, sf0001, monkeypatch):
+    from postpulse.streaming import tables as sink_tables
+    root = new_work_dir(spark, "test-crash")
+    landing = f"{root}/landing"
+    land(f"{sf0001}/posts_raw.parquet", landing, 3, "received_at")
+    enrichment = Enrichment(spark, sf0001)
+
+    original = sink_tables.BatchTables.write
+    calls = {"n": 0}
+
+    def failing_write(self, name, df, batch_id, sort_by=None):
+        if name == "post_terms" and batch_id == 1 and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("simulated loss of the job in the middle of a batch")
+        return original(self, name, df, batch_id, sort_by)
+
+    monkeypatch.setattr(sink_tables.BatchTables, "write", failing_write)
+    with pytest.raises(Exception):
+        runs.run_direct(spark, sf0001, source=landing, root=root, max_files_per_trigger=1,
+                        enrichment=enrichment)
+    monkeypatch.setattr(sink_tables.BatchTables, "write", original)
+    resumed, resumed_trends = runs.run_direct(spark, sf0001, source=landing, root=root,
+                                              max_files_per_trigger=1, enrichment=enrichment)
+
+    other = new_work_dir(spark, "test-once")
+    land(f"{sf0001}/posts_raw.parquet", f"{other}/landing", 3, "received_at")
+    once, once_trends = runs.run_direct(spark, sf0001, source=f"{other}/landing", root=other,
+                                        max_files_per_trigger=1, enrichment=enrichment)
+    assert calls["n"] == 1
+    def counts(s):
+        return {r["sink"]: r["n_rows"] for r in s.sink_counts().collect()}
+
+    assert counts(resumed) == counts(once)
+    assert same(resumed.feed(), once.feed())
+    assert same(resumed.post_hashtags(), once.post_hashtags())
+    assert same(resumed_trends.top(), once_trends.top())
