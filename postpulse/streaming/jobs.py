@@ -37,10 +37,15 @@ REJECTS = StructType([
     StructField("reason", StringType())])
 
 
-def _without_earlier(df: DataFrame, earlier_ids: DataFrame) -> DataFrame:
-    """Rows whose id no earlier batch took; the history read is limited to the
-    batch's id range, so its cost follows the batch, not the history."""
-    bounds = df.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+def _id_bounds(batch: DataFrame):
+    """Smallest and largest post id of a (persisted) micro-batch."""
+    return batch.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+
+
+def _without_earlier(df: DataFrame, earlier_ids: DataFrame, bounds) -> DataFrame:
+    """Rows whose id no earlier batch took. The history read is limited to the
+    batch's id range (ids grow with time), so its cost follows the batch,
+    not the history."""
     if bounds["lo"] is None:
         return df
     seen = earlier_ids.where(F.col("id").between(bounds["lo"], bounds["hi"]))
@@ -63,7 +68,7 @@ class RunningJob:
 def accept_batch(batch: DataFrame, enrichment: Enrichment, earlier_ids: DataFrame) -> DataFrame:
     """Tracked quality posts of a batch, first delivery per id, not accepted before."""
     passing = batch.where(quality_rule() & enrichment.terms.track(F.col("text")))
-    return _without_earlier(first_delivery(passing), earlier_ids)
+    return _without_earlier(first_delivery(passing), earlier_ids, _id_bounds(batch))
 
 
 def start_direct_job(spark: SparkSession, posts: DataFrame, enrichment: Enrichment,
@@ -145,7 +150,7 @@ class WireLog:
     def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row per position not consumed by an earlier batch."""
         records = batch.dropDuplicates(["wire_partition", "wire_offset"])
-        bounds = records.agg(F.min("wire_offset").alias("lo"), F.max("wire_offset").alias("hi")).first()
+        bounds = batch.agg(F.min("wire_offset").alias("lo"), F.max("wire_offset").alias("hi")).first()
         if bounds["lo"] is None:
             return records
         seen = (self.tables.read("positions", POSITIONS, before=batch_id)
@@ -185,7 +190,7 @@ def start_consumer_job(spark: SparkSession, records: DataFrame, enrichment: Enri
             wire_log.write_batch(fresh, batch_id)
             decoded = from_wire(fresh, extra=["wire_timestamp"])
             firsts = _without_earlier(earliest_record_per_post(decoded),
-                                      post_store.accepted_before(batch_id))
+                                      post_store.accepted_before(batch_id), _id_bounds(batch))
             enriched = enrichment.enrich_decoded(
                 firsts.withColumn("received_at", F.col("wire_timestamp")), ["id"],
                 carry=["received_at"])
