@@ -86,7 +86,8 @@ def train_and_save(spark: SparkSession, data_dir: str, model_dir: str | None = N
     return NaiveBayesModel.load(spark, path).summary()
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Expected results as DuckDB SQL over the tables registered as views under their names,
+# used by the tests.
 
 USABLE_TRAINING_ROWS_SQL = """
 select polarity, id, tweet from training_posts where polarity is not null and tweet is not null

@@ -103,7 +103,8 @@ def accepted_posts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_raw_posts(read_posts(spark, data_dir), load_terms(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Expected results as DuckDB SQL over the tables registered as views under their names,
+# used by the tests.
 
 # Tracking phrases: the word runs of every keyword, phrases without words dropped.
 TRACKING_PHRASES_SQL = """

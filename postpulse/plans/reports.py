@@ -68,7 +68,8 @@ def stored_analyzer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
                         == ml_label_polarity(F.col("sentiment_ml"))))
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Expected results as DuckDB SQL over the tables registered as views under their names,
+# used by the tests.
 
 STORED_ANALYZER_AGREEMENT_SQL = """
 select sentiment, sentiment_ml, count(*) as n,

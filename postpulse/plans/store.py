@@ -104,7 +104,8 @@ def enriched_wire_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         "sentiment_ml", "created_at", "hashtags", "user", "categories")
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Expected results as DuckDB SQL over the tables registered as views under their names,
+# used by the tests.
 
 USERS_AFTER_RUN_SQL = f"""
 with acc as ({ACCEPTED_POSTS_SQL}),

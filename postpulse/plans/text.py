@@ -78,7 +78,8 @@ def compare_analyzers(spark: SparkSession, data_dir: str) -> DataFrame:
                          polarity_to_label(F.col("polarity")).alias("sentiment_ml"))
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Expected results as DuckDB SQL over the tables registered as views under their names,
+# used by the tests.
 # \s and \w are spelled out as the ASCII classes the cleaning uses.
 _S = "[ \\t\\n\\x0B\\f\\r]"
 _W = "[A-Za-z0-9_]"

@@ -24,7 +24,8 @@ def text_categories(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("text", terms.categorize(F.col("text")).alias("categories")))
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Expected results as DuckDB SQL over the tables registered as views under their names,
+# used by the tests.
 
 # Keywords of every term: cut at commas, trailing empty pieces dropped.
 TERM_KEYWORDS_SQL = """

@@ -33,7 +33,8 @@ def trends_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_messages(top_hashtags(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Expected results as DuckDB SQL over the tables registered as views under their names,
+# used by the tests.
 
 HASHTAG_OCCURRENCES_SQL = """
 select id, received_at, created_at, (i - 1)::int as pos, lower(hashtags[i].text) as tag

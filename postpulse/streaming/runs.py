@@ -141,7 +141,8 @@ def landed_posts(spark: SparkSession, data_dir: str, source: str | None = None,
     return spark.read.parquet(f"{root}/landed")
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Expected results as DuckDB SQL over the tables registered as views under their names,
+# used by the tests.
 
 LANDED_POSTS_SQL = """
 select id, received_at, created_at, lang, text, len(hashtags)::int as n_hashtags from posts_raw

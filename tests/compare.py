@@ -46,4 +46,4 @@ def assert_same(spark_df, duck_rel, json_cols=(), limit=5):
     only_r = right - left
     assert not only_l and not only_r, (
         f"{sum(only_l.values())} rows only in Spark, e.g. {list(only_l)[:limit]}; "
-        f"{sum(only_r.values())} only in the reference SQL, e.g. {list(only_r)[:limit]}")
+        f"{sum(only_r.values())} only in the expected SQL, e.g. {list(only_r)[:limit]}")

@@ -1,4 +1,4 @@
-"""Each query against reference SQL run by DuckDB over the same tables."""
+"""Each query against SQL that states its result, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -53,6 +53,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql,json_cols", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, query, sql, json_cols, sf001, odd):
+def test_matches_expected_sql(spark, scale, query, sql, json_cols, sf001, odd):
     folder = sf001 if scale == "sf0.01" else odd
     assert_same(query(spark, folder), duck_for(folder).sql(sql), json_cols)
