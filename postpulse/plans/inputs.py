@@ -40,6 +40,10 @@ def training_documents(training: DataFrame) -> DataFrame:
                                         tokenize(clean_text(F.col("tweet"))).alias("tokens"))
 
 
+# Part of the registry key: a change to features or training gets a new model.
+MODEL_FORMAT = "nb-counts-murmur3-2^20-v1"
+
+
 def _corpus_key(spark: SparkSession, data_dir: str) -> str:
     """Identity of the training corpus: its path, size and modification time."""
     jvm = spark.sparkContext._jvm
@@ -48,7 +52,8 @@ def _corpus_key(spark: SparkSession, data_dir: str) -> str:
     qualified = fs.makeQualified(path)
     summary = fs.getContentSummary(qualified)
     stamp = fs.getFileStatus(qualified).getModificationTime()
-    text = f"{qualified.toString()}|{summary.getLength()}|{summary.getFileCount()}|{stamp}"
+    text = (f"{MODEL_FORMAT}|{qualified.toString()}|{summary.getLength()}|"
+            f"{summary.getFileCount()}|{stamp}")
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:20]
 
 
