@@ -38,8 +38,7 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "testdata", "odd") \
-        if not os.path.isdir(data_dir("odd")) else data_dir("odd")
+    return data_dir("odd")
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:

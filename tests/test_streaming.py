@@ -148,3 +148,23 @@ def test_crash_in_the_middle_of_a_batch_then_resume(spark, sf0001, monkeypatch):
     assert same(resumed.feed(), once.feed())
     assert same(resumed.post_hashtags(), once.post_hashtags())
     assert same(resumed_trends.top(), once_trends.top())
+
+
+def test_consumer_restart_neither_skips_nor_repeats(spark, sf0001):
+    root = new_work_dir(spark, "test-consumer-restart")
+    staged = land(f"{sf0001}/wire_records.parquet", f"{root}/staged", 4, "wire_timestamp")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    for path in staged[:2]:
+        os.link(path, os.path.join(landing, os.path.basename(path)))
+    runs.run_consumer(spark, sf0001, source=landing, root=root, max_files_per_trigger=1)
+    for path in staged[2:]:
+        os.link(path, os.path.join(landing, os.path.basename(path)))
+    post_store, log = runs.run_consumer(spark, sf0001, source=landing, root=root,
+                                        max_files_per_trigger=1)
+    wire = spark.read.parquet(f"{sf0001}/wire_records.parquet")
+    positions = log.positions()
+    assert positions.count() == wire.select("wire_partition", "wire_offset").distinct().count()
+    assert positions.select("wire_partition", "wire_offset").distinct().count() == positions.count()
+    feed = post_store.feed()
+    assert feed.select("post_id").distinct().count() == feed.count()
