@@ -75,10 +75,8 @@ def enrich(posts: DataFrame, keys: list[str], terms: TopicTerms, lexicon: Lexico
     keep = [c for c in ["full_text", "location", "sentiment", "created_at", "hashtags", "user",
                         "categories", *carry] if c not in keys]
     scored = model.predict(df, keys, "tokens", carry=keep)
-    return scored.select(*keys, *[c for c in carry],
-                         *[c if c != "sentiment_ml" else
-                           polarity_to_label(F.col("polarity")).alias("sentiment_ml")
-                           for c in ENRICHED_COLUMNS])
+    labeled = scored.withColumn("sentiment_ml", polarity_to_label(F.col("polarity")))
+    return labeled.select(*keys, *carry, *[c for c in ENRICHED_COLUMNS if c not in carry])
 
 
 def direct_records(posts: DataFrame, terms: TopicTerms) -> DataFrame:
