@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.formats import format_location, iso_instant, parse_wire_time
-from postpulse.functions.text import clean_text, tokenize
+from postpulse.functions.text import clean_text, remove_stop_words, tokenize
 from postpulse.operators.bayes import NaiveBayesModel, polarity_to_label
 from postpulse.operators.sentences import Lexicon, SentenceScorer, sentiment_columns
 from postpulse.operators.topics import TopicTerms
@@ -60,15 +60,22 @@ ENRICHED_COLUMNS = ["full_text", "location", "sentiment", "sentiment_ml", "creat
 
 def enrich(posts: DataFrame, keys: list[str], terms: TopicTerms, lexicon: Lexicon,
            model: NaiveBayesModel, carry: list[str] | None = None,
-           scorer: SentenceScorer | None = None) -> DataFrame:
+           scorer: SentenceScorer | None = None,
+           stop_words: list[str] | None = None) -> DataFrame:
     """Label and categorize decoded posts (full_text, location, created_at,
     hashtags, user). ``keys`` must identify rows; one row out per row in.
 
     Cleaning, sentence scoring and topic matching run per row; the classifier
     adds the only shuffle, on the keys, and every other column rides along.
+    Both analyzers see the cleaned text with its stop words; passing
+    ``stop_words`` removes them first (this changes labels, since the usual
+    lists hold negations).
     """
     carry = [c for c in (carry or []) if c not in keys]
-    df = (posts.withColumn("cleaned", clean_text(F.col("full_text")))
+    cleaned = clean_text(F.col("full_text"))
+    if stop_words is not None:
+        cleaned = remove_stop_words(cleaned, stop_words)
+    df = (posts.withColumn("cleaned", cleaned)
           .withColumn("categories", terms.categorize(F.col("full_text"))))
     df = sentiment_columns(df, keys, "cleaned", lexicon=lexicon, scorer=scorer)
     df = df.withColumn("tokens", tokenize(F.col("cleaned")))

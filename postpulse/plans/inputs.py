@@ -105,20 +105,23 @@ def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 class Enrichment:
     """Everything the enrichment of one job run needs, loaded once."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, model: NaiveBayesModel | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, model: NaiveBayesModel | None = None,
+                 scorer=None, stop_words: list[str] | None = None):
         self.spark = spark
         self.terms = load_terms(spark, data_dir)
         self.lexicon = load_lexicon(spark, data_dir)
         self.model = model or train_model(spark, data_dir)
+        self.scorer = scorer
+        self.stop_words = stop_words
 
     def enrich_direct(self, raw: DataFrame, keys: list[str], carry: list[str] | None = None):
         """Enrich raw posts on the direct path (tracked hashtags only)."""
-        return enrich(direct_records(raw, self.terms), keys, self.terms, self.lexicon,
-                      self.model, carry=carry)
+        return self.enrich_decoded(direct_records(raw, self.terms), keys, carry)
 
     def enrich_decoded(self, decoded: DataFrame, keys: list[str], carry: list[str] | None = None):
         """Enrich decoded transport records (all hashtags kept)."""
-        return enrich(decoded, keys, self.terms, self.lexicon, self.model, carry=carry)
+        return enrich(decoded, keys, self.terms, self.lexicon, self.model, carry=carry,
+                      scorer=self.scorer, stop_words=self.stop_words)
 
 
 def accepted_enriched(spark: SparkSession, data_dir: str,

@@ -92,3 +92,18 @@ def test_post_messages_are_json(spark, sf0001):
         assert set(msg) >= {"id", "fullText", "sentiment", "sentimentML", "createdAt", "hashtags",
                             "user", "categories"}
         assert msg["createdAt"].endswith("Z")
+
+
+def test_stop_words_are_opt_in_for_enrichment(spark, sf0001):
+    from postpulse.plans.inputs import Enrichment
+    # A made-up decoded post; "not" weighs -2 and "good" +1 in the lexicon.
+    post = spark.createDataFrame(
+        [(1, "this is not good", None, dt.datetime(2026, 3, 2), [], {"id": 1, "screen_name": "a",
+                                                                     "profile_image_url_https": None})],
+        "id long, full_text string, location string, created_at timestamp, "
+        "hashtags array<struct<text:string>>, "
+        "user struct<id:long,screen_name:string,profile_image_url_https:string>")
+    plain = Enrichment(spark, sf0001).enrich_decoded(post, ["id"]).first()
+    without = Enrichment(spark, sf0001, stop_words=["this", "is", "not"]).enrich_decoded(post, ["id"]).first()
+    assert plain["sentiment"] == "NEGATIVE"
+    assert without["sentiment"] == "POSITIVE"
