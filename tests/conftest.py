@@ -17,7 +17,7 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", "postpulse-tests",
-                            conf={"spark.sql.shuffle.partitions": "8"})
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
