@@ -16,10 +16,12 @@ from postpulse.sources.training import read_training_table, rejected_rows, usabl
 
 
 def usable_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled rows usable for training (integer polarity, present text), repeats kept."""
     return usable_rows(read_training_table(spark, data_dir))
 
 
 def rejected_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled rows that cannot be used, with the reason."""
     return rejected_rows(read_training_table(spark, data_dir))
 
 
@@ -29,30 +31,36 @@ def _text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed raw token counts of every distinct landed text: text, feature, tf."""
     return hash_features(_text_tokens(spark, data_dir), ["text"])
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained model as rows: one per class and one per class and seen feature."""
     return train_model(spark, data_dir).model_rows()
 
 
 def text_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's polarity for every distinct landed text."""
     model = train_model(spark, data_dir)
     return model.predict(_text_tokens(spark, data_dir), ["text"], "tokens")
 
 
 def polarity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier label of every polarity value in the corpus."""
     pol = read_training_table(spark, data_dir).where(F.col("polarity").isNotNull())
     return pol.select("polarity").distinct().select(
         "polarity", polarity_to_label(F.col("polarity")).alias("label"))
 
 
 def sentence_label_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polarity of every stored sentence label, for scoring it against labeled data."""
     return (read_stored_posts(spark, data_dir).select("sentiment").distinct()
             .select("sentiment", label_to_polarity(F.col("sentiment")).alias("polarity")))
 
 
 def evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed evaluation sample: the first 10,000 usable rows by id, polarity and text."""
     return evaluation_sample(usable_training_rows(spark, data_dir))
 
 
@@ -69,6 +77,7 @@ def sample_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluation-sample rows counted by true and predicted polarity."""
     model = train_model(spark, data_dir)
     return confusion(predict_labeled(evaluation_rows(spark, data_dir), model))
 

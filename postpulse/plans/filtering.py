@@ -22,35 +22,43 @@ def _passing(spark: SparkSession, data_dir: str, rule) -> DataFrame:
 
 
 def tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows that mention a tracked keyword phrase as whole words: id, received_at."""
     terms = load_terms(spark, data_dir)
     return _passing(spark, data_dir, terms.track(F.col("text")))
 
 
 def english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose language code is exactly 'en': id, received_at."""
     return _passing(spark, data_dir, filters.is_language())
 
 
 def original_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows not flagged as retweets (the text is not inspected): id, received_at."""
     return _passing(spark, data_dir, filters.is_original())
 
 
 def posts_with_few_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows with fewer than five hashtag entities (none counts as 0): id, received_at."""
     return _passing(spark, data_dir, filters.has_few_hashtags())
 
 
 def posts_with_long_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose raw text is longer than 50 UTF-16 units: id, received_at."""
     return _passing(spark, data_dir, filters.has_long_text())
 
 
 def posts_with_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose author had more than 200 followers at delivery: id, received_at."""
     return _passing(spark, data_dir, filters.has_followers())
 
 
 def quality_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows passing all five quality rules: id, received_at."""
     return _passing(spark, data_dir, filters.quality_rule())
 
 
 def tracked_hashtag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed row, its hashtags equal to a keyword (any case), in order, repeats kept."""
     terms = load_terms(spark, data_dir)
     return read_posts(spark, data_dir).select(
         "id", "received_at",
@@ -58,11 +66,13 @@ def tracked_hashtag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed row, its coordinates as 'lat,lon' text, or null."""
     return read_posts(spark, data_dir).select("id", "received_at",
                                               format_location(F.col("geo")).alias("location"))
 
 
 def wire_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row as a transport record (text, location, ISO time, hashtags, author)."""
     return to_wire(read_posts(spark, data_dir))
 
 
@@ -100,6 +110,7 @@ def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_posts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows the direct job accepts: tracked, passing quality, first delivery per id."""
     return accepted_raw_posts(read_posts(spark, data_dir), load_terms(spark, data_dir))
 
 

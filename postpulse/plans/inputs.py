@@ -99,6 +99,7 @@ def _publish(spark: SparkSession, staging: str, model_dir: str) -> None:
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The scorer's lexicon, read once and folded into plans when small."""
     return Lexicon(tables.read_lexicon(spark, data_dir))
 
 

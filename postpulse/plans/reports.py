@@ -22,6 +22,7 @@ def _is(col: str, value: str):
 
 
 def term_sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted posts per topic term and UTC hour, split by classifier sentiment."""
     posts = accepted_enriched(spark, data_dir)
     rows = explode_elements(posts.select(F.col("categories.id").alias("ids"),
                                          hour_floor(F.col("created_at")).alias("hour"),
@@ -36,6 +37,7 @@ def term_sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracked hashtag (any case): uses, posts, and posts by classifier sentiment."""
     posts = accepted_enriched(spark, data_dir)
     tags = posts.select("id", "sentiment_ml", F.col("hashtags.text").alias("tags"))
     per_post = (explode_elements(tags, "tags", "id", "sentiment_ml", alias="t")
@@ -49,6 +51,7 @@ def hashtag_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: latest name, accepted posts, active span and sentiment split."""
     posts = accepted_enriched(spark, data_dir)
     return (posts.groupBy(F.col("user.id").alias("user_id")).agg(
         F.max(F.struct("created_at", "id", F.col("user.screen_name").alias("screen_name")))
@@ -62,6 +65,7 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_analyzer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts counted by both stored labels, with whether their polarities agree."""
     posts = read_stored_posts(spark, data_dir)
     return (posts.groupBy("sentiment", "sentiment_ml").agg(F.count(F.lit(1)).alias("n"))
             .withColumn("agree", label_to_polarity(F.col("sentiment"))

@@ -26,24 +26,29 @@ def _new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users table after storing the accepted posts' authors (latest post wins)."""
     return store.upsert_users(tables.read_stored_users(spark, data_dir), _accepted(spark, data_dir))
 
 
 def posts_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts table after appending the accepted posts not stored yet."""
     stored = tables.read_stored_posts(spark, data_dir)
     return stored.unionByName(store.post_rows(_new(spark, data_dir)))
 
 
 def post_term_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic links the run adds: one per new post and category."""
     return store.post_term_links(_new(spark, data_dir))
 
 
 def hashtags_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashtag dimension after the run: stored rows plus one per new case-folded tag."""
     stored = tables.read_stored_hashtags(spark, data_dir)
     return stored.unionByName(store.hashtag_additions(stored, _new(spark, data_dir)))
 
 
 def post_hashtag_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtag links the run adds: one per tracked hashtag occurrence of each new post."""
     stored = tables.read_stored_hashtags(spark, data_dir)
     # Used twice below: written once to the checkpoint folder instead of
     # being enriched twice.
@@ -53,6 +58,7 @@ def post_hashtag_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed outbox rows: one JSON message per accepted post on the posts channel."""
     return store.feed_messages(_accepted(spark, data_dir))
 
 
@@ -74,29 +80,35 @@ def enriched_quality_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed message of every quality-passing landed row, repeats kept."""
     enriched = enriched_quality_posts(spark, data_dir)
     return enriched.select("id", "received_at", post_json(enriched).alias("payload"))
 
 
 def hashtag_spelling_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored dimension id of every hashtag spelling seen in landed posts."""
     posts = tables.read_posts(spark, data_dir)
     spellings = posts.select(F.explode("hashtags.text").alias("text")).distinct()
     return store.resolve_spellings(spellings, tables.read_stored_hashtags(spark, data_dir))
 
 
 def normalized_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hashtag dimension collapsed to one row per case-folded text."""
     return store.normalize_dimension(tables.read_stored_hashtags(spark, data_dir))
 
 
 def wire_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transport records whose creation time is not a valid UTC instant."""
     return bad_wire_records(distinct_records(tables.read_wire_records(spark, data_dir)))
 
 
 def decoded_wire_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid transport records decoded into post rows."""
     return from_wire(distinct_records(tables.read_wire_records(spark, data_dir)))
 
 
 def enriched_wire_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded transport records labeled and categorized, all hashtags kept."""
     e = Enrichment(spark, data_dir)
     decoded = decoded_wire_posts(spark, data_dir)
     return e.enrich_decoded(decoded, ["wire_partition", "wire_offset"], carry=["id"]).select(

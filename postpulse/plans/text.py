@@ -14,14 +14,17 @@ from postpulse.sources.tables import read_posts, read_stop_words
 
 
 def distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct raw texts of the landed posts."""
     return read_posts(spark, data_dir).select("text").distinct()
 
 
 def cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct landed text with its cleaned form."""
     return distinct_texts(spark, data_dir).select("text", T.clean_text(F.col("text")).alias("cleaned"))
 
 
 def texts_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct landed text, cleaned, without the stored stop words."""
     stops = read_stop_words(spark, data_dir)
     # The stop list is a small fixed vocabulary; its size is checked before
     # it is folded into the plan.
@@ -34,18 +37,22 @@ def texts_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct landed text with the tokens of its cleaned form."""
     return cleaned_texts(spark, data_dir).select("text", T.tokenize(F.col("cleaned")).alias("tokens"))
 
 
 def texts_without_non_bmp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct landed text without characters above U+FFFF."""
     return distinct_texts(spark, data_dir).select("text", T.strip_non_bmp(F.col("text")).alias("stripped"))
 
 
 def text_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences of every distinct cleaned text, with position and length."""
     return sentence_table(cleaned_texts(spark, data_dir), ["text"])
 
 
 def sentence_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon class (0..4) of every sentence."""
     lex = load_lexicon(spark, data_dir)
     scored = score_sentence_table(text_sentences(spark, data_dir), ["text"], lexicon=lex)
     return scored.select("text", "pos", "cls")
@@ -57,14 +64,17 @@ def _text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct text, the length-weighted mean sentence class (-1 without sentences)."""
     return _text_sentiment(spark, data_dir).select("text", "weighted")
 
 
 def sentence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct text, the plain mean class and the class of the longest sentence."""
     return _text_sentiment(spark, data_dir).select("text", "mean_cls", "main_cls")
 
 
 def sentence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct text, the weighted score and its sentiment label."""
     return _text_sentiment(spark, data_dir).select(
         "text", "weighted", score_to_label(F.col("weighted")).alias("label"))
 

@@ -11,14 +11,17 @@ from postpulse.sources.terms import load_terms, read_terms
 
 
 def terms_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked topic terms, values unchanged."""
     return read_terms(spark, data_dir)
 
 
 def keywords_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every term's keywords, one row per keyword position."""
     return term_keywords(read_terms(spark, data_dir))
 
 
 def text_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic terms of every distinct landed text, by keyword substring."""
     terms = load_terms(spark, data_dir)
     return (read_posts(spark, data_dir).select("text").distinct()
             .select("text", terms.categorize(F.col("text")).alias("categories")))

@@ -10,26 +10,32 @@ from postpulse.sources.tables import read_posts
 
 
 def hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One lower-cased row per hashtag entry of every landed post."""
     return explode_hashtags(read_posts(spark, data_dir))
 
 
 def hashtag_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtag occurrences per one-minute window sliding every 10 s, by creation time."""
     return window_counts(hashtag_occurrences(spark, data_dir), "created_at")
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most used hashtags of every sliding window, by creation time."""
     return top_tags(hashtag_window_counts(spark, data_dir))
 
 
 def arrival_time_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most used hashtags of every sliding window, by landing time."""
     return top_tags(window_counts(hashtag_occurrences(spark, data_dir), "received_at"))
 
 
 def top_hashtags_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window's top ten as one JSON array message."""
     return top_tags_json(top_hashtags(spark, data_dir))
 
 
 def trends_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend outbox rows: one message per window on the trends channel."""
     return trend_messages(top_hashtags(spark, data_dir))
 
 

@@ -10,6 +10,7 @@ from postpulse import schemas
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of a stored table in a base folder."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
@@ -37,31 +38,38 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Landed raw posts under the fixed schema."""
     return spread(read_table(spark, base, "posts_raw", schemas.RAW_POST))
 
 
 def read_wire_records(spark: SparkSession, base: str) -> DataFrame:
+    """Transport records with their log positions."""
     return spread(read_table(spark, base, "wire_records", schemas.WIRE_ENVELOPE))
 
 
 def read_stored_users(spark: SparkSession, base: str) -> DataFrame:
+    """The users table already stored."""
     return read_table(spark, base, "stored_users", schemas.USERS_TABLE)
 
 
 def read_stored_posts(spark: SparkSession, base: str) -> DataFrame:
+    """The posts table already stored."""
     return read_table(spark, base, "stored_posts", schemas.POSTS_TABLE)
 
 
 def read_stored_hashtags(spark: SparkSession, base: str) -> DataFrame:
+    """The hashtag dimension already stored."""
     return read_table(spark, base, "stored_hashtags", schemas.HASHTAGS_TABLE)
 
 
 def read_lexicon(spark: SparkSession, base: str) -> DataFrame:
+    """Word weights of the sentence scorer."""
     return read_table(spark, base, "lexicon").select(F.col("word").cast("string"),
                                                      F.col("weight").cast("int"))
 
 
 def read_stop_words(spark: SparkSession, base: str) -> DataFrame:
+    """The stop list for optional stop-word removal."""
     return read_table(spark, base, "stop_words").select(F.col("word").cast("string"))
 
 

@@ -10,6 +10,7 @@ from postpulse.sources.tables import read_table, spread
 
 
 def read_training_table(spark: SparkSession, base: str) -> DataFrame:
+    """The labeled corpus stored as a table, under the six-column schema."""
     return spread(read_table(spark, base, "training_posts", schemas.TRAINING_ROW))
 
 

@@ -27,6 +27,7 @@ ENRICHED_OUTPUT = ["id", "full_text", "location", "sentiment", "sentiment_ml", "
 
 
 def post_store_for(spark: SparkSession, data_dir: str, root: str) -> PostStore:
+    """Sink tables of one run, over the stored tables of ``data_dir``."""
     return PostStore(spark, f"{root}/tables", tables.read_stored_users(spark, data_dir),
                      tables.read_stored_posts(spark, data_dir),
                      tables.read_stored_hashtags(spark, data_dir))
@@ -48,16 +49,19 @@ def run_direct(spark: SparkSession, data_dir: str, source: str | None = None,
 
 
 def direct_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The direct job's result: the enriched accepted posts, one row per id."""
     store, _ = run_direct(spark, data_dir)
     return store.enriched().select(*ENRICHED_OUTPUT)
 
 
 def fan_out_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per sink after the direct job has caught up."""
     store, _ = run_direct(spark, data_dir)
     return store.sink_counts()
 
 
 def trend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend stream's top ten per window after it has caught up."""
     root = new_work_dir(spark, "trend-job")
     trends = TrendStore(spark, f"{root}/trends")
     posts = post_stream(spark, tables.stream_path(spark, data_dir, "posts_raw"))
@@ -66,6 +70,7 @@ def trend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_producer(spark: SparkSession, data_dir: str, with_trends: bool = True):
+    """Run the producer job (and its trend branch) until caught up."""
     root = new_work_dir(spark, "producer-job")
     enrichment = Enrichment(spark, data_dir, model=_no_model())
     outbox = WireOutbox(spark, f"{root}/transport")
@@ -87,17 +92,20 @@ class _Unscored:
 
 
 def producer_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transport records the producer job wrote, one per accepted post."""
     outbox, _ = run_producer(spark, data_dir)
     return outbox.records()
 
 
 def wire_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transport records written by the producer's sending branch alone."""
     outbox, _ = run_producer(spark, data_dir, with_trends=False)
     return outbox.records()
 
 
 def run_consumer(spark: SparkSession, data_dir: str, source: str | None = None,
                  root: str | None = None, max_files_per_trigger: int | None = None):
+    """Run the consumer job until caught up."""
     root = root or new_work_dir(spark, "consumer-job")
     enrichment = Enrichment(spark, data_dir)
     store = post_store_for(spark, data_dir, root)
@@ -110,6 +118,7 @@ def run_consumer(spark: SparkSession, data_dir: str, source: str | None = None,
 
 
 def consumer_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumer job's result: the enriched posts, one row per id."""
     store, _ = run_consumer(spark, data_dir)
     return store.enriched().select(*ENRICHED_OUTPUT)
 
