@@ -5,6 +5,7 @@ import pytest
 from compare import assert_same
 from conftest import duck_for
 from postpulse.plans import classifier, filtering, reports, store, text, topics, trends
+from postpulse.streaming import runs
 
 CASES = [
     (filtering.tracked_posts, filtering.TRACKED_POSTS_SQL, ()),
@@ -48,6 +49,9 @@ CASES = [
     (store.wire_rejects, store.WIRE_REJECTS_SQL, ()),
     (store.decoded_wire_posts, store.DECODED_WIRE_POSTS_SQL, ()),
     (reports.stored_analyzer_agreement, reports.STORED_ANALYZER_AGREEMENT_SQL, ()),
+    (runs.landed_posts, runs.LANDED_POSTS_SQL, ()),
+    (runs.wire_positions, runs.WIRE_POSITIONS_SQL, ()),
+    (runs.trend_stream_job, trends.TOP_HASHTAGS_SQL, ()),
 ]
 
 
