@@ -110,6 +110,12 @@ def test_consumer_over_batches(spark, sf001):
     assert enriched.select("id").distinct().count() == enriched.count()
     decoded_ids = batch_store.decoded_wire_posts(spark, sf001).select("id").distinct()
     assert same(enriched.select("id"), decoded_ids)
+    # The whole table at once: the earliest record of each post, enriched.
+    from postpulse.operators.records import distinct_records, from_wire
+    from postpulse.streaming.jobs import earliest_record_per_post
+    decoded = from_wire(distinct_records(wire), extra=["wire_timestamp"])
+    batch = Enrichment(spark, sf001).enrich_decoded(earliest_record_per_post(decoded), ["id"])
+    assert same(enriched.select(*runs.ENRICHED_OUTPUT), batch.select(*runs.ENRICHED_OUTPUT))
 
 
 def test_crash_in_the_middle_of_a_batch_then_resume(spark, sf0001, monkeypatch):
