@@ -31,10 +31,14 @@ def spread(df: DataFrame) -> DataFrame:
     costs a small shuffle and lets the per-row text work use all cores. A
     large table already has more splits and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the cluster context (remote clients)
+        # keep the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_posts(spark: SparkSession, base: str) -> DataFrame:
