@@ -15,7 +15,8 @@ SHINGLE_WORDS, MAX_BITS = 4, 4
 def _classes(prints: DataFrame, max_bits: int) -> DataFrame:
     """fingerprint, first: the least ``doc`` of all documents that the fingerprint reaches."""
     least = prints.groupBy("fingerprint").agg(F.min("doc").alias("least")).checkpoint()
-    roots = components(simhash.near_links(least.select("fingerprint"), max_bits))
+    nodes = least.select(F.col("fingerprint").alias("node"), "fingerprint")
+    roots = components(simhash.near_links(nodes, simhash.index_keys(F.col("fingerprint"), max_bits), max_bits))
     rooted = (least.join(roots, F.col("fingerprint") == F.col("node"), "left")
               .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
     firsts = rooted.groupBy("root").agg(F.min("least").alias("first"))

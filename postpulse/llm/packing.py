@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -238,19 +239,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     Only documents longer than ``capacity`` are cut; their first piece takes
     what the full ones leave. A null text counts as empty: the end id alone.
     """
-    def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = byte_encoder(tokenizer_file), np.array([end_id], dtype="<u4").tobytes()
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+                        ("ids_crc32", pa.int64())])
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = byte_encoder(tokenizer_file), struct.pack("<I", end_id)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = encoder.encode(text or "") + end
-                ends = range((len(ids) // 4 - 1) % capacity + 1, len(ids) // 4 + 1, capacity)
-                for piece, stop in enumerate(ends):
-                    start = ends[piece - 1] if piece else 0
+                start = 0
+                for piece, stop in enumerate(range((len(ids) // 4 - 1) % capacity + 1, len(ids) // 4 + 1, capacity)):
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
+                    start = stop
+            columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
 
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInPandas(
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 

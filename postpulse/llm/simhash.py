@@ -79,7 +79,7 @@ def index_keys(fingerprint_column: Column, max_bits: int) -> Column:
 
 
 def spanning_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that join all fingerprints connected under one key; ``keys`` must be sorted.
+    """Pairs of positions that join all fingerprints connected under one key; ``keys`` must be sorted.
 
     Every pair under a key is compared, at growing distance in the list, but
     a link is returned only where it joins two parts not yet connected: a
@@ -103,25 +103,28 @@ def spanning_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[
             if part[i] != part[j]:
                 lo, hi = np.searchsorted(keys, keys[i]), np.searchsorted(keys, keys[i], "right")
                 part[lo:hi][part[lo:hi] == part[j]] = part[i]
-                links.append((int(prints[i]), int(prints[j])))
+                links.append((int(i), int(j)))
 
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """high, low: links between distinct fingerprints at most ``max_bits`` (0 to 7) apart.
+def near_links(prints: DataFrame, keys: Column, max_bits: int) -> DataFrame:
+    """high, low: links between nodes whose fingerprints are at most ``max_bits`` (0 to 7) apart.
 
-    ``prints`` has distinct values in the long column fingerprint. The links
-    connect exactly the fingerprints that all such pairs connect.
+    ``prints`` has the long columns node (distinct) and fingerprint; ``keys`` is
+    an array of long index entries, at least one of them common to any such pair. The
+    links connect exactly the nodes that all such pairs connect.
     """
     def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame({"key": np.array([], "int64"), "fingerprint": np.array([], "int64")})
+        held = pd.DataFrame({name: np.array([], "int64") for name in ("key", "node", "fingerprint")})
         for batch in _and_last(batches):
+            # The last key of a batch may go on in the next one.
             rows = held if batch is None else pd.concat([held, batch], ignore_index=True)
             whole = len(rows) if batch is None else int(np.searchsorted(rows["key"].values, rows["key"].values[-1]))
-            found = spanning_links(rows["key"].values[:whole], rows["fingerprint"].values[:whole], max_bits)
-            held = rows.iloc[whole:]
-            yield pd.DataFrame([(max(x), min(x)) for x in found], columns=["high", "low"], dtype="int64")
+            held, rows = rows.iloc[whole:], rows.iloc[:whole]
+            found = spanning_links(rows["key"].to_numpy(), rows["fingerprint"].to_numpy(), max_bits)
+            nodes = rows["node"].to_numpy()[np.array(found, dtype=np.int64).reshape(-1, 2)]
+            yield pd.DataFrame({"high": nodes.max(axis=1), "low": nodes.min(axis=1)})
 
-    return (prints.select(F.explode(index_keys(F.col("fingerprint"), max_bits)).alias("key"), "fingerprint")
+    return (prints.select(F.explode(keys).alias("key"), "node", "fingerprint")
             .repartition("key").sortWithinPartitions("key").mapInPandas(search, "high long, low long"))
 
 
