@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+from collections import ChainMap
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ SPACE = "▁"
 class PieceEncoder:
     """Ids of texts by merging symbols, each word checked against the library when first met."""
 
-    words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+    words = re.compile(f"\n[^{SPACE}\n]*|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
     def __init__(self, path: str):
         self.library = SentencePieceProcessor(model_file=path)
@@ -34,10 +36,10 @@ class PieceEncoder:
         special = {i for i in ids if self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i)}
         names = self.library.id_to_piece(list(ids))
         self.ids = {names[i]: i for i in ids if i not in special}
-        self.scores = {names[i]: self.library.get_score(i) for i in ids if i not in special}
+        self.places = {names[i]: -self.library.get_score(i) for i in ids if i not in special}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         # Words can be encoded by themselves as long as no piece reaches from one into the next.
-        self.separable = not any(SPACE in name.lstrip(SPACE) for name in self.ids)
+        self.separable = not any(SPACE in name.lstrip(SPACE) or "\n" in name for name in self.ids)
         self.known: dict[str, bytes] = {}
         self.corrected: set[str] = set()
 
@@ -50,22 +52,21 @@ class PieceEncoder:
         """
         symbols: list[str] = list(word)
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        scores = self.scores
-        agenda = [(-scores[pair], i, i + 1, pair) for i in range(len(symbols) - 1)
-                  if (pair := symbols[i] + symbols[i + 1]) in scores]
+        place = self.places.get
+        agenda = [(at, i, i + 1, pair) for i, pair in enumerate(map(add, symbols, symbols[1:])) if (at := place(pair)) is not None]
         heapify(agenda)
         while agenda:
             _, left, right, pair = heappop(agenda)
-            if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != pair:
+            if not symbols[left] or symbols[left] + symbols[right] != pair or after[left] != right:
                 continue
             symbols[left], symbols[right] = pair, ""
             after[left] = beyond = after[right]
             if beyond < len(symbols):
                 before[beyond] = left
-                if (joined := pair + symbols[beyond]) in scores:
-                    heappush(agenda, (-scores[joined], left, beyond, joined))
-            if (earlier := before[left]) >= 0 and (joined := symbols[earlier] + pair) in scores:
-                heappush(agenda, (-scores[joined], earlier, left, joined))
+                if (at := place(joined := pair + symbols[beyond])) is not None:
+                    heappush(agenda, (at, left, beyond, joined))
+            if (earlier := before[left]) >= 0 and (at := place(joined := symbols[earlier] + pair)) is not None:
+                heappush(agenda, (at, earlier, left, joined))
         found: list[int] = []
         for symbol in filter(None, symbols):
             if symbol in self.ids:
@@ -74,6 +75,15 @@ class PieceEncoder:
                 found += [self.bytes[b] for b in symbol.encode()]
         return found
 
+    def split(self, text: str) -> list[str]:
+        """Words, each with the spaces or the line feed before it."""
+        if not self.separable:
+            return [text]
+        parted = text.replace("\n", SPACE + "\n")
+        if SPACE + SPACE in parted or not text.startswith(SPACE):
+            return self.words.findall(text)
+        return [word if word.startswith("\n") else SPACE + word for word in parted[1:].split(SPACE)]
+
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit numbers.
 
@@ -81,16 +91,17 @@ class PieceEncoder:
         result in one call. Should they differ, the library's ids are used
         and the word is noted in ``corrected``.
         """
-        split = [self.words.findall(t) if self.separable else [t] for t in self.library.normalize(texts)]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        known = self.known
+        split = [self.split(t) for t in self.library.normalize(texts)]
+        known = self.known if len(self.known) < REMEMBERED else ChainMap({}, self.known)
         new = list({w for words in split for w in words if w not in known})
         # The library itself puts a space first, and writes spaces as SPACE.
         plain = [w.removeprefix(SPACE).replace(SPACE, " ") for w in new]
         for word, expected in zip(new, self.library.encode(plain, num_threads=1), strict=True):
             ids = self.merged(word)
-            if ids != expected:
+            if word.startswith("\n") and self.separable:
+                expected = expected[1:]
+            # A text's last space is a word by itself, which the library can't be given alone.
+            if ids != expected and word != SPACE:
                 self.corrected.add(word)
                 ids = expected
             known[word] = np.array(ids, dtype=np.int32).tobytes()
