@@ -56,7 +56,7 @@ def format_location(geo: Column | str) -> Column:
 
 # A transport time is valid when it is exactly this shape and names a real
 # calendar date and time of day (checked by parsing the first 19 characters).
-WIRE_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+WIRE_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
 
 def parse_wire_time(text: Column | str) -> Column:
@@ -67,7 +67,7 @@ def parse_wire_time(text: Column | str) -> Column:
     s = _col(text)
     base = F.try_to_timestamp(F.concat(F.substring(s, 1, 19), F.lit("Z")),
                               F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    frac_digits = F.regexp_extract(s, r"\.(\d{1,9})Z$", 1)
+    frac_digits = F.regexp_extract(s, r"\.(\d{1,9})Z\z", 1)
     micros = F.when(frac_digits == "", F.lit(0)).otherwise(
         F.rpad(F.substring(frac_digits, 1, 6), 6, "0").cast("long"))
     parsed = F.timestamp_micros(F.unix_micros(base) + micros)

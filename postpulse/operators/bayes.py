@@ -30,10 +30,6 @@ from postpulse.functions.text import explode_elements
 NUM_FEATURES = 1 << 20
 SMOOTHING = 1.0
 
-# Labels are sentiment polarities; a corpus with more distinct labels than
-# this is not a sentiment corpus.
-MAX_CLASSES = 1_000
-
 # Broadcast the per-feature model when its worst-case size is below this.
 MAX_BROADCAST_MODEL_BYTES = 256 << 20
 
@@ -134,9 +130,6 @@ class NaiveBayesModel:
         """(label, log_prior, log of the unseen-feature likelihood) per class.
 
         The class table has one row per distinct label, so it is small."""
-        n = self.counts.where(F.col("feature") == DOC_MARKER).count()
-        if n > MAX_CLASSES:
-            raise ValueError(f"{n} distinct labels; a sentiment model takes at most {MAX_CLASSES}")
         rows = self.classes.orderBy("label").collect()
         return [(r["label"], r["log_prior"],
                  -math.log(r["n_tokens"] + NUM_FEATURES * SMOOTHING)) for r in rows]
@@ -159,12 +152,13 @@ class NaiveBayesModel:
         ``keys`` must identify rows. ``carry`` columns travel with the row
         through the single shuffle on the keys, so callers need no join back.
         Every row gets a prediction, also rows without tokens (the prior
-        decides). Exact ties go to the lowest label.
+        decides). Exact ties go to the lowest label. A model of an empty
+        corpus predicts null.
         """
         classes = self.class_list()
-        if not classes:
-            raise ValueError("the model has no classes")
         carry = [c for c in (carry or []) if c not in keys]
+        if not classes:
+            return df.select(*keys, *carry, F.lit(None).cast("int").alias("polarity"))
         gains = self.gain_table()
         # The gain table is bounded by D rows of K + 1 numbers, a size known
         # before any data is read.

@@ -117,8 +117,10 @@ def score_to_label(weighted: Column) -> Column:
 def sentiment_columns(df: DataFrame, keys: list[str], cleaned: str = "cleaned",
                       lexicon: Lexicon | None = None,
                       scorer: SentenceScorer | None = None) -> DataFrame:
-    """Add weighted, mean_cls, main_cls and sentiment to every row (none dropped)."""
-    fn = scorer or (lexicon.scorer() if lexicon else None)
+    """Add weighted, mean_cls, main_cls and sentiment to every row (none dropped).
+
+    A caller's ``scorer`` sees one sentence per row, so it may be a pandas UDF."""
+    fn = lexicon.scorer() if lexicon and scorer is None else None
     if fn is not None:
         def rollup(sents: Column) -> Column:
             arrays = _rollup_arrays(F.transform(sents, lambda s: fn(s)),
@@ -129,7 +131,7 @@ def sentiment_columns(df: DataFrame, keys: list[str], cleaned: str = "cleaned",
                                 for n in ("weighted", "mean_cls", "main_cls")]).drop("_rollup")
         return out.withColumn("sentiment", score_to_label(F.col("weighted")))
     # Join path: score the sentence table and roll it up per key.
-    scored = score_sentence_table(sentence_table(df, keys, cleaned), keys, lexicon)
+    scored = score_sentence_table(sentence_table(df, keys, cleaned), keys, lexicon, scorer)
     rolled = (scored.groupBy(*keys)
               .agg(F.sort_array(F.collect_list(F.struct("pos", "cls", "len"))).alias("_s")))
     rolled = rolled.select(*keys, *[e.alias(n) for n, e in _rollup_arrays(

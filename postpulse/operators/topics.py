@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.bind import let
 
-# Keyword lists larger than this are not folded into the plan.
-MAX_TERM_KEYWORDS = 50_000
 
 def split_keywords(keywords: str) -> list[str]:
     """Cut at every comma; trailing empty pieces are dropped, others kept as they are."""
@@ -55,11 +53,8 @@ class TopicTerms:
     terms: tuple[Term, ...]
 
     @classmethod
-    def load(cls, terms: DataFrame, max_keywords: int = MAX_TERM_KEYWORDS) -> "TopicTerms":
-        """Read the term table once. Its size is checked before it reaches the driver."""
-        n = terms.select(F.sum(F.size(keyword_list(F.col("keywords")))).alias("n")).first()["n"]
-        if (n or 0) > max_keywords:
-            raise ValueError(f"{n} keywords exceed the limit of {max_keywords} for a topic list")
+    def load(cls, terms: DataFrame) -> "TopicTerms":
+        """Read the curated term table once; it becomes part of the plans that use it."""
         rows = terms.select("id", "name", "keywords").orderBy("id").collect()
         return cls(tuple(Term(r["id"], r["name"], tuple(split_keywords(r["keywords"])))
                          for r in rows))

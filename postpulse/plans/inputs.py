@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +11,7 @@ from postpulse.operators.filters import first_delivery, quality_rule
 from postpulse.operators.records import direct_records, enrich
 from postpulse.operators.sentences import Lexicon
 from postpulse.operators.topics import TopicTerms
-from postpulse.session import checkpoint_root
+from postpulse.session import new_work_dir
 from postpulse.sources import tables
 from postpulse.sources.terms import load_terms
 from postpulse.sources.training import read_training_table, usable_rows
@@ -40,64 +37,14 @@ def training_documents(training: DataFrame) -> DataFrame:
                                         tokenize(clean_text(F.col("tweet"))).alias("tokens"))
 
 
-# Part of the registry key: a change to features or training gets a new model.
-MODEL_FORMAT = "nb-counts-murmur3-2^20-v1"
-
-
-def _corpus_key(spark: SparkSession, data_dir: str) -> str:
-    """Identity of the training corpus: its path, size and modification time."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, "training_posts"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    qualified = fs.makeQualified(path)
-    summary = fs.getContentSummary(qualified)
-    stamp = fs.getFileStatus(qualified).getModificationTime()
-    text = (f"{MODEL_FORMAT}|{qualified.toString()}|{summary.getLength()}|"
-            f"{summary.getFileCount()}|{stamp}")
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:20]
-
-
 def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> NaiveBayesModel:
-    """Train on every usable training row, save the model tables and load them back.
-
-    Without ``model_dir`` the model is kept in a registry below the checkpoint
-    root, keyed by the corpus's identity: a job whose corpus has not changed
-    since the last training loads the saved model instead of training again.
-    """
-    if model_dir is None:
-        model_dir = f"{checkpoint_root(spark)}/models/naive-bayes-{_corpus_key(spark, data_dir)}"
-        if _has_model(spark, model_dir):
-            return NaiveBayesModel.load(spark, model_dir)
-        staging = f"{model_dir}.{uuid.uuid4().hex[:8]}"
-        NaiveBayesModel.train(training_documents(read_training_table(spark, data_dir))).save(staging)
-        _publish(spark, staging, model_dir)
-        return NaiveBayesModel.load(spark, model_dir)
-    model = NaiveBayesModel.train(training_documents(read_training_table(spark, data_dir)))
-    model.save(model_dir)
+    """Train on every usable training row and save the model's table, in a fresh folder
+    if none is given. Jobs that only score can load it from there with NaiveBayesModel.load."""
+    model_dir = model_dir or new_work_dir(spark, "naive-bayes")
+    NaiveBayesModel.train(training_documents(read_training_table(spark, data_dir))).save(model_dir)
     return NaiveBayesModel.load(spark, model_dir)
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _has_model(spark: SparkSession, model_dir: str) -> bool:
-    fs, p = _fs_path(spark, f"{model_dir}/counts/_SUCCESS")
-    return fs.exists(p)
-
-
-def _publish(spark: SparkSession, staging: str, model_dir: str) -> None:
-    """Move a freshly saved model into place; if another job got there first,
-    its model (trained from the same corpus) is kept."""
-    fs, target = _fs_path(spark, model_dir)
-    _, source = _fs_path(spark, staging)
-    fs.mkdirs(target.getParent())
-    if not fs.rename(source, target) and not _has_model(spark, model_dir):
-        raise RuntimeError(f"could not publish the model to {model_dir}")
-
-
 def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The scorer's lexicon, read once and folded into plans when small."""
     return Lexicon(tables.read_lexicon(spark, data_dir))

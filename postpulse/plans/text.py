@@ -26,11 +26,6 @@ def cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct landed text, cleaned, without the stored stop words."""
     stops = read_stop_words(spark, data_dir)
-    # The stop list is a small fixed vocabulary; its size is checked before
-    # it is folded into the plan.
-    n = stops.select(F.count_distinct("word")).first()[0]
-    if n > 100_000:
-        raise ValueError(f"stop list of {n} words is too large to fold into a plan")
     words = [r["word"] for r in stops.distinct().collect()]
     return cleaned_texts(spark, data_dir).select(
         "text", T.remove_stop_words(F.col("cleaned"), words).alias("without_stop"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from postpulse.operators.trends import (explode_hashtags, top_tags, top_tags_json,
                                         trend_messages, window_counts)
@@ -34,6 +35,28 @@ def top_hashtags_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_tags_json(top_hashtags(spark, data_dir))
 
 
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts land how far behind the newest post seen before them.
+
+    lateness_s, n_rows and n_later: rows with a greater lateness, which a stream
+    that waits for lateness_s would lose. The newest post so far is found per
+    minute of landing first; only one row a minute is then put in order.
+    """
+    landed = read_posts(spark, data_dir).select(
+        F.unix_micros("created_at").alias("created"), F.unix_micros("received_at").alias("received"),
+        F.date_trunc("minute", "received_at").alias("minute"))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = landed.groupBy("minute").agg(F.max("created").alias("newest")).select(
+        "minute", F.max("newest").over(earlier).alias("before"))
+    within = Window.partitionBy("minute").orderBy("received").rangeBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest("before", F.max("created").over(within))
+    late = F.greatest(F.ceil((newest - F.col("created")) / 1_000_000), F.lit(0))
+    counts = (landed.join(minutes, "minute").select(F.coalesce(late, F.lit(0)).cast("long").alias("lateness_s"))
+              .groupBy("lateness_s").agg(F.count(F.lit(1)).alias("n_rows")))
+    greater = Window.orderBy(F.col("lateness_s").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("n_later", F.coalesce(F.sum("n_rows").over(greater), F.lit(0)))
+
+
 def trends_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend outbox rows: one message per window on the trends channel."""
     return trend_messages(top_hashtags(spark, data_dir))
@@ -84,3 +107,14 @@ from ({TOP_HASHTAGS_SQL}) group by window_end
 """
 
 TRENDS_OUTBOX_SQL = f"select 'topHashtags' as channel, window_end, payload from ({TOP_HASHTAGS_JSON_SQL})"
+
+LATENESS_PROFILE_SQL = """
+with late as (
+    select greatest(coalesce(ceil((epoch_us(max(created_at) over (
+        order by received_at range between unbounded preceding and interval 1 microsecond preceding))
+        - epoch_us(created_at)) / 1000000), 0), 0)::bigint as lateness_s
+    from posts_raw)
+select lateness_s, count(*) as n_rows, coalesce(sum(count(*)) over (
+    order by lateness_s desc rows between unbounded preceding and 1 preceding), 0)::bigint as n_later
+from late group by lateness_s
+"""

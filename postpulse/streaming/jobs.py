@@ -18,10 +18,9 @@ from postpulse import schemas
 from postpulse.operators.filters import first_delivery, quality_rule
 from postpulse.operators.records import bad_wire_records, from_wire, to_wire
 from postpulse.plans.inputs import Enrichment
-from postpulse.sources.tables import spread
 from postpulse.streaming.fan_out import PostStore
 from postpulse.streaming.tables import BatchTables
-from postpulse.streaming.trends import DEFAULT_WATERMARK, TrendStore, start_trend_query
+from postpulse.streaming.trends import TrendStore, start_trend_query
 
 DIRECT_TRIGGER = {"processingTime": "10 seconds"}
 CONSUMER_TRIGGER = {"processingTime": "2 seconds"}
@@ -73,11 +72,10 @@ def accept_batch(batch: DataFrame, enrichment: Enrichment, earlier_ids: DataFram
 
 def start_direct_job(spark: SparkSession, posts: DataFrame, enrichment: Enrichment,
                      post_store: PostStore, trend_store: TrendStore | None,
-                     checkpoint_root: str, trigger: dict | None = None,
-                     watermark: str = DEFAULT_WATERMARK) -> RunningJob:
+                     checkpoint_root: str, trigger: dict | None = None) -> RunningJob:
     """Follow landed posts: accept, enrich, store and publish; trends alongside."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch = batch.persist()
         try:
             accepted = accept_batch(batch, enrichment, post_store.accepted_before(batch_id))
             enriched = enrichment.enrich_direct(accepted, ["id"], carry=["received_at"])
@@ -91,7 +89,7 @@ def start_direct_job(spark: SparkSession, posts: DataFrame, enrichment: Enrichme
         .foreachBatch(process).trigger(**(trigger or DIRECT_TRIGGER)).start())
     if trend_store is not None:
         job.queries.append(start_trend_query(posts, trend_store, f"{checkpoint_root}/trends",
-                                             watermark, trigger or DIRECT_TRIGGER))
+                                             trigger or DIRECT_TRIGGER))
     return job
 
 
@@ -120,11 +118,10 @@ class WireOutbox:
 
 def start_producer_job(spark: SparkSession, posts: DataFrame, enrichment: Enrichment,
                        outbox: WireOutbox, trend_store: TrendStore | None, checkpoint_root: str,
-                       trigger: dict | None = None,
-                       watermark: str = DEFAULT_WATERMARK) -> RunningJob:
+                       trigger: dict | None = None) -> RunningJob:
     """Follow landed posts and send the accepted ones as transport records, unscored."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch = batch.persist()
         try:
             accepted = accept_batch(batch, enrichment, outbox.sent_before(batch_id))
             outbox.write_batch(to_wire(accepted), batch_id)
@@ -137,7 +134,7 @@ def start_producer_job(spark: SparkSession, posts: DataFrame, enrichment: Enrich
         .foreachBatch(process).trigger(**(trigger or DIRECT_TRIGGER)).start())
     if trend_store is not None:
         job.queries.append(start_trend_query(posts, trend_store, f"{checkpoint_root}/trends",
-                                             watermark, trigger or DIRECT_TRIGGER))
+                                             trigger or DIRECT_TRIGGER))
     return job
 
 
@@ -184,7 +181,7 @@ def start_consumer_job(spark: SparkSession, records: DataFrame, enrichment: Enri
                        trigger: dict | None = None) -> RunningJob:
     """Consume transport records: quarantine bad times, enrich all, store and publish."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch = batch.persist()
         try:
             fresh = wire_log.new_records(batch, batch_id)
             wire_log.write_batch(fresh, batch_id)

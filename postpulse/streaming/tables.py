@@ -1,8 +1,8 @@
 """Sink tables written once per micro-batch, safe to replay.
 
-Each table is Parquet (or another file format) partitioned by ``batch_id``. A batch overwrites only
-its own partition (dynamic partition overwrite), so a retried or replayed
-batch replaces what it wrote before and adds nothing twice. Readers that
+Each table is Parquet (or another file format) partitioned by ``batch_id``. A
+batch overwrites the folder of its own partition, also when it has no rows, so a
+retried or replayed batch replaces what it wrote before and adds nothing twice. Readers that
 must not see the current batch read the partitions before it.
 """
 
@@ -30,13 +30,12 @@ class BatchTables:
 
     def write(self, name: str, df: DataFrame, batch_id: int, sort_by: list[str] | None = None) -> None:
         """Replace this batch's partition of the table with ``df``."""
-        out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        out = df
         if sort_by:
             # Clustered by key, so min/max statistics let later readers skip
             # row groups outside a key range.
             out = out.sortWithinPartitions(*sort_by)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").format(self.fmt).save(self.path(name)))
+        out.write.mode("overwrite").format(self.fmt).save(f"{self.path(name)}/batch_id={batch_id}")
 
     def read(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
         """All rows of the table (or of the batches before ``before``)."""

@@ -1,13 +1,10 @@
 """The trend stream: hashtag counts over sliding minutes and the top-ten feed.
 
-The windowed count is Spark's stateful aggregation with an event-time
-watermark, in update mode: each micro-batch emits the windows it changed
-with their running counts. The sink keeps those counts per batch and, once
-a window can no longer change (its end is below the watermark), publishes
-its top ten exactly once. A window can no longer change after batch k when
-its end is at most (latest event time through batch k) - delay; the sink
-bounds the latest event time from below by the largest window end it has
-seen minus one window length, so it never publishes a window early.
+Each micro-batch stores its own counts per ten-second slot and tag. Readers add
+up the slots of all batches and spread the sums over the six windows that hold a
+slot, so every landed post counts, however late. One setting, the delay, decides
+when a window's top ten is published: once, when its end lies that far behind the
+latest post seen. Posts that land later still change ``top``, not the message.
 """
 
 from __future__ import annotations
@@ -21,13 +18,12 @@ from postpulse.operators.trends import (TOP_K, TRENDS_CHANNEL, WINDOW_LENGTH, WI
                                         explode_hashtags, top_tags, trend_messages)
 from postpulse.streaming.tables import BatchTables
 
-# Wider than the latest landing seen in the collector's traffic (6 hours).
-DEFAULT_WATERMARK = "7 hours"
-WINDOW_MICROS = 60_000_000
+# Posts land up to some hours late; a window is published after this long.
+DEFAULT_DELAY = "7 hours"
 
-COUNTS = StructType([StructField("window_end", TimestampType()), StructField("tag", StringType()),
-                     StructField("n", LongType())])
-PROGRESS = StructType([StructField("max_end_us", LongType())])
+SLOTS = StructType([StructField("slot", TimestampType()), StructField("tag", StringType()),
+                    StructField("n", LongType())])
+PROGRESS = StructType([StructField("latest_us", LongType())])
 MESSAGES = StructType([StructField("channel", StringType()), StructField("window_end", TimestampType()),
                        StructField("payload", StringType())])
 
@@ -37,7 +33,7 @@ def _interval_micros(spark: SparkSession, interval: str) -> int:
 
 
 class TrendStore:
-    def __init__(self, spark: SparkSession, root: str, delay: str = DEFAULT_WATERMARK,
+    def __init__(self, spark: SparkSession, root: str, delay: str = DEFAULT_DELAY,
                  channel: str = TRENDS_CHANNEL, k: int = TOP_K):
         self.spark = spark
         self.tables = BatchTables(spark, root)
@@ -45,55 +41,54 @@ class TrendStore:
         self.channel = channel
         self.k = k
 
-    def latest_counts(self, upto: int | None = None) -> DataFrame:
-        counts = self.tables.read("trend_counts", COUNTS, before=None if upto is None else upto + 1)
-        return (counts.groupBy("window_end", "tag")
-                .agg(F.max_by("n", "batch_id").alias("n")))
-
-    def _thresholds(self, batch_id: int) -> tuple[int | None, int | None]:
-        """Closing thresholds (window end, microseconds) before and after this batch."""
-        row = self.tables.read("trend_progress", PROGRESS, before=batch_id + 1).agg(
-            F.max(F.when(F.col("batch_id") < batch_id, F.col("max_end_us"))).alias("prev"),
-            F.max("max_end_us").alias("now")).first()
-        lag = WINDOW_MICROS + self.delay_us
-        return (None if row["prev"] is None else row["prev"] - lag,
-                None if row["now"] is None else row["now"] - lag)
-
-    def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        rows = updates.select(F.col("window.end").alias("window_end"), "tag",
-                              F.col("count").alias("n")).persist()
+    def counts(self, upto: int | None = None) -> DataFrame:
+        """window_end, tag, n over all batches, or those up to ``upto``."""
+        slots = self.tables.read("trend_slots", SLOTS, before=None if upto is None else upto + 1)
+        summed = slots.groupBy("slot", "tag").agg(F.sum("n").alias("n"))
+        return (summed.groupBy(F.window("slot", WINDOW_LENGTH, WINDOW_SLIDE).alias("w"), "tag")
+                .agg(F.sum("n").alias("n")).select(F.col("w.end").alias("window_end"), "tag", "n"))
+
+    def _latest_before(self, batch_id: int) -> int | None:
+        """Time of the latest post of all earlier batches, as the batch before noted it."""
+        row = (self.tables.read("trend_progress", PROGRESS)
+               .where(F.col("batch_id") == batch_id - 1).agg(F.max("latest_us")).first())
+        return row[0]
+
+    def write_batch(self, occurrences: DataFrame, batch_id: int) -> None:
+        """Store the batch's counts, then publish the windows that it closes."""
+        slots = (occurrences.groupBy(F.window("created_at", WINDOW_SLIDE).alias("w"), "tag")
+                 .agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("latest"))
+                 .select(F.col("w.start").alias("slot"), "tag", "n", "latest").persist())
         try:
-            max_end = rows.agg(F.max(F.unix_micros("window_end"))).first()[0]
-            self.tables.write("trend_counts", rows, batch_id, ["window_end"])
+            latest = slots.agg(F.max(F.unix_micros("latest"))).first()[0]
+            self.tables.write("trend_slots", slots.drop("latest"), batch_id, ["slot"])
         finally:
-            rows.unpersist()
-        progress = self.spark.createDataFrame([(max_end,)], PROGRESS)
-        self.tables.write("trend_progress", progress, batch_id)
-        prev, now = self._thresholds(batch_id)
-        if now is None or (prev is not None and now <= prev):
+            slots.unpersist()
+        before = self._latest_before(batch_id)
+        now = max((t for t in (before, latest) if t is not None), default=None)
+        self.tables.write("trend_progress", self.spark.createDataFrame([(now,)], PROGRESS), batch_id)
+        if now is None or now == before:
             self.tables.write("trends", self.spark.createDataFrame([], MESSAGES), batch_id)
             return
         end_us = F.unix_micros("window_end")
-        closing = end_us <= now if prev is None else (end_us > prev) & (end_us <= now)
-        counts = self.latest_counts(batch_id).where(closing)
-        self.tables.write("trends", trend_messages(top_tags(counts, self.k), self.channel), batch_id)
+        closing = end_us <= now - self.delay_us
+        if before is not None:
+            closing &= end_us > before - self.delay_us
+        top = top_tags(self.counts(batch_id).where(closing), self.k)
+        self.tables.write("trends", trend_messages(top, self.channel), batch_id)
 
     def top(self) -> DataFrame:
         """The top tags of every window seen so far, closed or not."""
-        return top_tags(self.latest_counts(), self.k)
+        return top_tags(self.counts(), self.k)
 
     def messages(self) -> DataFrame:
         return self.tables.read("trends", MESSAGES).drop("batch_id")
 
 
 def start_trend_query(posts: DataFrame, trend_store: TrendStore, checkpoint: str,
-                      delay: str = DEFAULT_WATERMARK, trigger: dict | None = None,
-                      name: str | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Count every landed post's hashtags (no quality filter) by creation time."""
-    occurrences = explode_hashtags(posts).withWatermark("created_at", delay)
-    counts = occurrences.groupBy(F.window("created_at", WINDOW_LENGTH, WINDOW_SLIDE).alias("window"),
-                                 "tag").count()
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = (explode_hashtags(posts).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: trend_store.write_batch(df, batch_id)))
     if name:
         writer = writer.queryName(name)

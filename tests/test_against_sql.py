@@ -40,6 +40,7 @@ CASES = [
     (trends.top_hashtags, trends.TOP_HASHTAGS_SQL, ()),
     (trends.arrival_time_top_hashtags, trends.ARRIVAL_TIME_TOP_HASHTAGS_SQL, ()),
     (trends.top_hashtags_json, trends.TOP_HASHTAGS_JSON_SQL, ("payload",)),
+    (trends.lateness_profile, trends.LATENESS_PROFILE_SQL, ()),
     (trends.trends_outbox, trends.TRENDS_OUTBOX_SQL, ("payload",)),
     (store.users_after_run, store.USERS_AFTER_RUN_SQL, ()),
     (store.post_term_links, store.POST_TERM_LINKS_SQL, ()),
