@@ -7,7 +7,7 @@ import os
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,6 +37,12 @@ def marked(role: str, text: str) -> tuple[str, str]:
     return f"### {escaped(role).replace(':', chr(92) + ':')}: ", f"{escaped(text)}</turn>\n"
 
 
+def frames(rows: Iterable[tuple], columns: list[str], size: int = 500) -> Iterator[pd.DataFrame]:
+    rows = iter(rows)
+    while part := list(islice(rows, size)):
+        yield pd.DataFrame(part, columns=columns)
+
+
 def windows_of(turns: Iterable[tuple[str, str, str, int]], budget: int, history: int) -> Iterator[tuple]:
     """(text, loss spans, repeated turns) of each window of one conversation.
 
@@ -105,10 +111,9 @@ def chat_windows(conversations: DataFrame, tokenizer_file: str | None = None, bu
                     head, body = marked(role, text)
                     yield conversation, (role, head, body, len(encoder.encode(head + body)) // 4)
 
-        for conversation, rows in groupby(turns(), key=lambda t: t[0]):
-            for number, (text, spans, repeated) in enumerate(windows_of((t for _, t in rows), budget, history)):
-                yield pd.DataFrame({"conv_id": [conversation], "window": [number], "text": [text], "loss": [spans],
-                                    "repeated": [repeated]})
+        formed = ((conversation, number, *window) for conversation, rows in groupby(turns(), key=lambda t: t[0])
+                  for number, window in enumerate(windows_of((t for _, t in rows), budget, history)))
+        yield from frames(formed, ["conv_id", "window", "text", "loss", "repeated"])
 
     kind = conversations.schema["conv_id"].dataType
     return (conversations.select(F.col("conv_id").cast("string").alias("conv_id"), "turn",
@@ -124,7 +129,7 @@ def read_back(windows: DataFrame) -> DataFrame:
     conv_id, n_turns, turns_sha256 (role, line feed, text, line feed of each
     turn), loss_chars and loss_sha256 (all text under the loss), formatted_chars.
     """
-    def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digests(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))
         for conversation, own in groupby(rows, key=lambda r: r.conv_id):
             turns, loss = hashlib.sha256(), hashlib.sha256()
@@ -138,8 +143,10 @@ def read_back(windows: DataFrame) -> DataFrame:
                     loss.update(learned.encode())
                     loss_chars += len(learned)
                 formatted += len(row.text)
-            yield pd.DataFrame({"conv_id": [conversation], "n_turns": [n_turns], "turns_sha256": [turns.hexdigest()],
-                                "loss_chars": [loss_chars], "loss_sha256": [loss.hexdigest()], "formatted_chars": [formatted]})
+            yield conversation, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted
+
+    def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from frames(digests(batches), ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
     kind = windows.schema["conv_id"].dataType
     return windows.withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(
