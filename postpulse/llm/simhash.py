@@ -34,6 +34,16 @@ def majority_bits(hashes: np.ndarray) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def majority_bits_of_groups(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``majority_bits`` of neighbouring groups of ``hashes``, none of them empty."""
+    starts = np.cumsum(sizes) - sizes
+    if len(hashes) > BLOCK:
+        return np.array([majority_bits(part) for part in np.split(hashes, starts[1:])], dtype=np.int64)
+    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel()
+
+
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
     """SimHash of a text's word shingles (A-Z lower-cased, repeats counted); 0 for a text without words."""
     words = (text or "").encode().lower().split()
