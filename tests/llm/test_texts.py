@@ -108,7 +108,7 @@ def test_pieces_equal_the_library(docs, none):
     for row, source in zip(found, DOCUMENTS, strict=True):
         assert row.ids == library.encode(source[1] or "") + [2] and row.decoded == library.decode(row.ids)
     encoder = pieces.PieceEncoder(path)
-    texts = [" a ", "a \nb", "\n\nx", "<s> <0x41>", "▁", "1234 56", *(r[1] or "" for r in DOCUMENTS)]
+    texts = [" ", "", " a ", "  a", "\n \n", "a \nb", "\n\nx", "<s> <0x41>", "▁", "1234 56", *(r[1] or "" for r in DOCUMENTS)]
     assert [np.frombuffer(x, np.int32).tolist() for x in encoder.encode_batch(texts)] == library.encode(texts)
     assert not encoder.corrected
     assert pieces.encoded(none).count() == 0
