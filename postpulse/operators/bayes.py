@@ -20,7 +20,8 @@ configured size and joined by shuffle otherwise.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +62,10 @@ class NaiveBayesModel:
     """Counts per (label, feature), with one marker row per label holding the
     number of documents. Class and feature tables are derived from them:
     classes (label, n_docs, n_tokens, log_prior) and features (label, feature,
-    n_cf, log_likelihood)."""
+    n_cf, log_likelihood). ``gains`` is the stored gain table of a prepared model."""
 
     counts: DataFrame
+    gains: DataFrame | None = None
 
     # -- training -------------------------------------------------------------
 
@@ -84,6 +86,14 @@ class NaiveBayesModel:
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
         return cls(spark.read.parquet(f"{path}/counts"))
 
+    def prepared(self, path: str) -> "NaiveBayesModel":
+        """The same model with its gain table stored in the new folder ``path``, so that
+        a job which scores many batches derives it once."""
+        if not self.class_list():
+            return self
+        self.gain_table().write.parquet(path)
+        return replace(self, gains=self.counts.sparkSession.read.parquet(path))
+
     @property
     def classes(self) -> DataFrame:
         per_class = (self.counts.groupBy("label").agg(
@@ -129,7 +139,11 @@ class NaiveBayesModel:
     def class_list(self) -> list[tuple[int, float, float]]:
         """(label, log_prior, log of the unseen-feature likelihood) per class.
 
-        The class table has one row per distinct label, so it is small."""
+        The class table has one row per distinct label, so it is small. It is read once."""
+        return self._class_list
+
+    @cached_property
+    def _class_list(self) -> list[tuple[int, float, float]]:
         rows = self.classes.orderBy("label").collect()
         return [(r["label"], r["log_prior"],
                  -math.log(r["n_tokens"] + NUM_FEATURES * SMOOTHING)) for r in rows]
@@ -159,7 +173,7 @@ class NaiveBayesModel:
         carry = [c for c in (carry or []) if c not in keys]
         if not classes:
             return df.select(*keys, *carry, F.lit(None).cast("int").alias("polarity"))
-        gains = self.gain_table()
+        gains = self.gain_table() if self.gains is None else self.gains
         # The gain table is bounded by D rows of K + 1 numbers, a size known
         # before any data is read.
         if NUM_FEATURES * (8 + 8 * len(classes)) <= max_broadcast_bytes:

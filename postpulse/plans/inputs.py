@@ -42,7 +42,7 @@ def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None
     if none is given. Jobs that only score can load it from there with NaiveBayesModel.load."""
     model_dir = model_dir or new_work_dir(spark, "naive-bayes")
     NaiveBayesModel.train(training_documents(read_training_table(spark, data_dir))).save(model_dir)
-    return NaiveBayesModel.load(spark, model_dir)
+    return NaiveBayesModel.load(spark, model_dir).prepared(new_work_dir(spark, "naive-bayes-gains"))
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:

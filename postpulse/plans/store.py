@@ -10,49 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import store
-from postpulse.operators.records import bad_wire_records, distinct_records, from_wire, post_json
+from postpulse.operators.filters import quality_rule
+from postpulse.operators.records import bad_wire_records, direct_records, distinct_records, from_wire, post_json
 from postpulse.plans.filtering import ACCEPTED_POSTS_SQL
-from postpulse.plans.inputs import Enrichment, accepted_enriched
+from postpulse.plans.inputs import Enrichment, accepted_enriched, accepted_raw_posts
 from postpulse.plans.topics import TERM_KEYWORDS_SQL
 from postpulse.sources import tables
+from postpulse.sources.terms import load_terms
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_enriched(spark, data_dir)
 
 
-def _new(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.new_posts(_accepted(spark, data_dir), tables.read_stored_posts(spark, data_dir))
+def _accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted posts with their topics, but without sentiment: enough for users, topics and hashtags."""
+    terms = load_terms(spark, data_dir)
+    records = direct_records(accepted_raw_posts(tables.read_posts(spark, data_dir), terms), terms)
+    return records.withColumn("categories", terms.categorize(F.col("full_text")))
+
+
+def _new(spark: SparkSession, data_dir: str, accepted: DataFrame) -> DataFrame:
+    return store.new_posts(accepted, tables.read_stored_posts(spark, data_dir))
 
 
 def users_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table after storing the accepted posts' authors (latest post wins)."""
-    return store.upsert_users(tables.read_stored_users(spark, data_dir), _accepted(spark, data_dir))
+    return store.upsert_users(tables.read_stored_users(spark, data_dir), _accepted_records(spark, data_dir))
 
 
 def posts_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts table after appending the accepted posts not stored yet."""
     stored = tables.read_stored_posts(spark, data_dir)
-    return stored.unionByName(store.post_rows(_new(spark, data_dir)))
+    return stored.unionByName(store.post_rows(_new(spark, data_dir, _accepted(spark, data_dir))))
 
 
 def post_term_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic links the run adds: one per new post and category."""
-    return store.post_term_links(_new(spark, data_dir))
+    return store.post_term_links(_new(spark, data_dir, _accepted_records(spark, data_dir)))
 
 
 def hashtags_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashtag dimension after the run: stored rows plus one per new case-folded tag."""
     stored = tables.read_stored_hashtags(spark, data_dir)
-    return stored.unionByName(store.hashtag_additions(stored, _new(spark, data_dir)))
+    new = _new(spark, data_dir, _accepted_records(spark, data_dir))
+    return stored.unionByName(store.hashtag_additions(stored, new))
 
 
 def post_hashtag_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag links the run adds: one per tracked hashtag occurrence of each new post."""
     stored = tables.read_stored_hashtags(spark, data_dir)
-    # Used twice below: written once to the checkpoint folder instead of
-    # being enriched twice.
-    new = _new(spark, data_dir).checkpoint()
+    new = _new(spark, data_dir, _accepted_records(spark, data_dir))
     dim = stored.unionByName(store.hashtag_additions(stored, new))
     return store.post_hashtag_links(new, dim).select("post_id", "pos", "hashtag_text")
 
@@ -68,8 +76,6 @@ def enriched_quality_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact copies are enriched once and restored afterwards, so the classifier
     sees unique (id, received_at) keys.
     """
-    from postpulse.operators.filters import quality_rule
-    from postpulse.operators.records import direct_records
     e = Enrichment(spark, data_dir)
     raw = direct_records(tables.read_posts(spark, data_dir).where(quality_rule()), e.terms)
     grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
