@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.numbering import numbered
@@ -234,40 +234,66 @@ def byte_encoder(path: str) -> ByteEncoder:
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """doc_id, piece, start, length, ids_crc32: documents as ids with an end id, cut to ``capacity``.
+    """doc_id, piece, start, length, ids: documents as ids with an end id, cut to ``capacity``.
 
     Only documents longer than ``capacity`` are cut; their first piece takes
     what the full ones leave. A null text counts as empty: the end id alone.
+    Ids are packed for the way through storage; ``unpacked`` gives them as numbers.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                        ("ids_crc32", pa.int64())])
+                        ("ids", pa.binary())])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = byte_encoder(tokenizer_file), struct.pack("<I", end_id)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = encoder.encode(text or "") + end
+                ids = np.frombuffer(encoder.encode(text or "") + end, "<u4")
                 start = 0
-                for piece, stop in enumerate(range((len(ids) // 4 - 1) % capacity + 1, len(ids) // 4 + 1, capacity)):
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+                for piece, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
+                    own = ids[start:stop]
+                    rows.append((doc_id, piece, start, stop - start, own.astype("<u2" if own.max() < 1 << 16 else "<u4").tobytes()))
                     start = stop
             columns = zip(*rows, strict=True) if rows else [()] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        cut, "doc_id long, piece int, start long, length long, ids binary")
+
+
+def unpacked(ids: Column, length: Column) -> Column:
+    """The ``length`` ids of a piece as numbers; they are packed in two bytes each, or four where one needs more."""
+    @F.arrow_udf("array<int>")
+    def numbers(ids: pa.Array, length: pa.Array) -> pa.Array:
+        own = [np.frombuffer(i, "<u2" if len(i) == 2 * n else "<u4").astype(np.int32)
+               for i, n in zip(ids.to_pylist(), length.to_pylist(), strict=True)]
+        ends = np.cumsum([0, *map(len, own)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.array([], np.int32), *own])))
+
+    return numbers(ids, length)
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """All documents as pieces with their place in sequences of ``capacity`` tokens.
+    """All documents as pieces, token ids included, with their place in sequences of ``capacity`` tokens.
 
     The vocabulary file defaults to byte_bpe_50k.json in the folder TOKENIZER_DIR.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packed(token_pieces(docs, path, capacity).checkpoint(), ["doc_id", "piece", "ids_crc32"], capacity)
+    placed = packed(token_pieces(docs, path, capacity).checkpoint(), ["doc_id", "piece", "ids"], capacity)
+    return placed.withColumn("ids", unpacked(F.col("ids"), F.col("length")))
+
+
+def ids_crc32(ids: Column) -> Column:
+    """CRC-32 of ids written as little-endian 32-bit numbers."""
+    @F.arrow_udf("long")
+    def digests(ids: pa.Array) -> pa.Array:
+        values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
+
+    return digests(ids)
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document packed into sequences of 1,024 tokens."""
-    return packed_documents(read_table(spark, data_dir, "documents"))
+    """Every document packed into sequences of 1,024 tokens, with a digest in place of each piece's ids."""
+    return packed_documents(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", ids_crc32(F.col("ids")).alias("ids_crc32"), "sequence_id", "offset")

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,19 @@ def test_packing_is_gapless_and_keeps_all_ids(docs, none):
     assert packing.packed_documents(none, path).count() == 0
 
 
+def test_packed_pieces_hold_the_ids_of_their_documents(docs):
+    path = os.path.join(VOCABULARIES, "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    packed = packing.packed_documents(docs.dropDuplicates(["doc_id"]), path, capacity=64)
+    found = packed.withColumn("crc", packing.ids_crc32(F.col("ids"))).orderBy("doc_id", "piece").collect()
+    assert all(len(r.ids) == r.length and r.crc == zlib.crc32(np.array(r.ids, "<i4").tobytes()) for r in found)
+    ids = {r[0]: [] for r in DOCUMENTS}
+    for r in found:
+        assert r.start == len(ids[r.doc_id])
+        ids[r.doc_id] += r.ids
+    assert ids == {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, packing.END_ID] for r in DOCUMENTS}
+
+
 def test_word_ids_equal_the_tokenizer():
     path = os.path.join(VOCABULARIES, "byte_bpe_50k.json")
     texts = [r[1] or "" for r in DOCUMENTS] + [" a", "a ", "  ", "it's  'll\n x\t y \x1c z\xa0 q \x85 r"]
