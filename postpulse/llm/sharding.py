@@ -40,26 +40,28 @@ def smallest_capacity(sizes: np.ndarray, shards: int) -> np.ndarray:
 
 
 def sharded(docs: DataFrame, shards: int = SHARDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: doc_id, size, text_crc32, shard, slot.
+    """shard, slot, document: every row of ``docs``, whole, with its shard and its place there.
 
-    Size is the text's UTF-8 length plus one; a null text counts as empty. Equal
+    A document's size is its text's UTF-8 length plus one; a null text counts as empty. Equal
     texts share a shard, so a group of copies larger than a fair share makes its
-    shard larger. Slots number a shard's documents without gaps from 0.
+    shard larger. Slots number a shard's documents without gaps from 0. ``docs`` is
+    read more than once and must be a stored or checkpointed table.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(
-        F.col(id_column).alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.shiftrightunsigned(F.xxhash64(text), 64 - HASH_BITS).cast("int").alias("place")).checkpoint()
-    groups = rows.groupBy("place").agg(F.sum("size").alias("size")).orderBy("place").toPandas()
+    rows = docs.select(F.struct("*").alias("document"), F.col(id_column).alias("_id"), F.xxhash64(text).alias("_hash"),
+                       (F.octet_length(text) + 1).cast("long").alias("_size"))
+    place = F.shiftrightunsigned("_hash", 64 - HASH_BITS).cast("int")
+    groups = rows.groupBy(place.alias("place")).agg(F.sum("_size").alias("size")).orderBy("place").toPandas()
     ends = smallest_capacity(groups["size"].to_numpy(dtype=np.int64), shards)
     # The first place of each shard but the first: as many comparisons as there are shards.
     firsts = [int(groups["place"].iloc[e]) for e in ends if e < len(groups)]
-    shard = sum((F.when(F.col("place") >= first, 1).otherwise(0) for first in firsts), F.lit(0))
-    return numbered(rows.withColumn("shard", shard).drop("place"), ["shard"], ["doc_id", "text_crc32"], "slot")
+    shard = sum((F.when(place >= first, 1).otherwise(0) for first in firsts), F.lit(0))
+    return numbered(rows.withColumn("shard", shard), ["shard"], ["_id", "_hash"], "slot").select("shard", "slot", "document")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards of nearly equal bytes."""
+    text = F.coalesce("document.text", F.lit(""))
     return sharded(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        "document.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -107,14 +107,19 @@ def test_smallest_capacity_equals_trying_all_cuts():
 
 
 def test_shards_hold_equal_texts_together(docs, none):
-    found = sharding.sharded(docs, shards=4).toPandas()
-    assert len(found) == len(DOCUMENTS) and found["size"].sum() == sum(len((r[1] or "").encode()) + 1 for r in DOCUMENTS)
-    assert found.groupby("text_crc32")["shard"].nunique().max() == 1
+    found = sharding.sharded(docs, shards=4).select("shard", "slot", F.coalesce("document.text", F.lit("")).alias("text")).toPandas()
+    assert len(found) == len(DOCUMENTS) and found["text"].map(str.encode).map(len).sum() == sum(len((r[1] or "").encode()) for r in DOCUMENTS)
+    assert found.groupby("text")["shard"].nunique().max() == 1
     for _, shard in found.groupby("shard"):
         assert sorted(shard["slot"]) == list(range(len(shard)))
     assert sharding.sharded(none).count() == 0
 
 
+def test_shards_hold_whole_documents(docs):
+    found = sharding.sharded(docs, shards=4).select("document.*")
+    assert found.columns == docs.columns and Counter(map(tuple, found.collect())) == Counter(DOCUMENTS)
+
+
 def test_pieces_equal_the_library(docs, none):
     path = os.path.join(VOCABULARIES, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
