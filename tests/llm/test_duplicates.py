@@ -119,5 +119,11 @@ def test_repeated_lines_leave_one_occurrence(spark, none):
     found = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
     assert found[1].text == rows[0][1] and found[1].n_removed == 0
     assert found[2].text == "Intro.\nsecond text, quite another one" and found[2].n_lines == 3
-    assert found[None].text == "" and found[4].text == "" and found[5].text == "Short.\nShort." and found[6].text == PROSE
+    assert found[None].text == "" and found[4].text == "" and found[5].text == "Short." and found[6].text == PROSE
     assert line_dedup.without_repeated_lines(none).count() == 0
+
+
+def test_equal_lines_of_any_length_and_script_leave_one_occurrence(spark):
+    rows = [(1, "Menu\n\n***\n利用規約をお読みください。\n---"), (2, "menu!\n\n***\n利用規約をお読みください\nown")]
+    found = {r.doc_id: r for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text == rows[0][1] and found[2].text == "\nown" and found[2].n_removed == 3
