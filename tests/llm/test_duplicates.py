@@ -119,7 +119,7 @@ def test_repeated_lines_leave_one_occurrence(spark, none):
     found = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
     assert found[1].text == rows[0][1] and found[1].n_removed == 0
     assert found[2].text == "Intro.\nsecond text, quite another one" and found[2].n_lines == 3
-    assert found[None].text == "" and found[4].text == "" and found[5].text == "Short." and found[6].text == PROSE
+    assert found[None].text == "" and found[3].text == "" and found[4].text == "" and found[5].text == "Short." and found[6].text == PROSE
     assert line_dedup.without_repeated_lines(none).count() == 0
 
 
@@ -127,3 +127,36 @@ def test_equal_lines_of_any_length_and_script_leave_one_occurrence(spark):
     rows = [(1, "Menu\n\n***\n利用規約をお読みください。\n---"), (2, "menu!\n\n***\n利用規約をお読みください\nown")]
     found = {r.doc_id: r for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1].text == rows[0][1] and found[2].text == "\nown" and found[2].n_removed == 3
+
+
+def plain_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_near_lines_equal_brute_force_over_all_pairs(spark):
+    # Made-up lines of 5 to 14 words, each with copies that have one word changed.
+    rng = np.random.default_rng(3)
+    vocabulary = ["".join(rng.choice(list("abcdefghijklmnoprstuvw"), rng.integers(3, 9))) for _ in range(400)]
+    lines = []
+    for _ in range(30):
+        words = list(rng.choice(vocabulary, rng.integers(5, 15)))
+        lines.append(" ".join(words))
+        for at in rng.integers(0, len(words), 2):
+            lines.append(" ".join([*words[:at], str(rng.choice(vocabulary)), *words[at + 1:]]))
+    near = {(i, j) for i, j in combinations(range(len(lines)), 2)
+            if 5 * plain_distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))}
+    root = plain_components(range(len(lines)), lambda i, j: (i, j) in near)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id for r in line_dedup.without_repeated_lines(docs).collect() if not r.n_removed}
+    assert len(near) > 40 and found == set(root.values())
+
+
+def test_only_similar_lines_suppress_comparisons():
+    # The middle line is near neither of the others, which are near each other.
+    texts = ["one two three four five six", "six five four three two one", "one two three four five sip"]
+    assert line_dedup.linked_under_keys(np.zeros(3, dtype=np.int64), texts) == [(0, 2)]
