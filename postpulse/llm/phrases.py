@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,14 +47,10 @@ class Intervals(NamedTuple):
     words: np.ndarray
 
 
-class Direction(NamedTuple):
-    """The places of a text in the order of the words that follow: the word before each, and the place that it begins in this order."""
+class Direction:
+    """The places of a text in the order of the words that follow."""
 
-    before: np.ndarray
-    place: np.ndarray
-
-    @classmethod
-    def of(cls, text: np.ndarray, depth: int) -> Direction:
+    def __init__(self, text: np.ndarray, depth: int):
         """The order looks at ``depth`` words at least, so intervals hold for phrases of that length."""
         key, known = text.astype(np.int64), 1
         order = np.argsort(key)
@@ -62,61 +59,71 @@ class Direction(NamedTuple):
             rank[order] = np.cumsum(np.diff(key[order], prepend=0) != 0)
             key, known = rank * (len(text) + 1) + np.roll(rank, -known), 2 * known
             order = np.argsort(key)
-        before = np.roll(text, 1)[order]
-        place = np.empty_like(order)
-        place[np.argsort(before, kind="stable")] = np.arange(len(text))
-        return cls(before, place)
+        #: The word before each place.
+        self.before = np.roll(text, 1)[order]
+
+    @cached_property
+    def place(self) -> np.ndarray:
+        """Where the place that begins with the word before comes in this order."""
+        place = np.empty(len(self.before), np.int64)
+        place[np.argsort(self.before, kind="stable")] = np.arange(len(place))
+        return place
 
 
 class BlockIndex:
     """Counts of phrases in a text of word numbers from 1 on; 0 ends each piece and stands first and last."""
 
-    def __init__(self, text: np.ndarray, depth: int):
+    def __init__(self, text: np.ndarray, depth: int = 1):
         self.text, self.depth = text, depth
 
     @cached_property
     def forward(self) -> Direction:
-        return Direction.of(self.text, self.depth)
+        return Direction(self.text, self.depth)
 
     @cached_property
     def backward(self) -> Direction:
-        return Direction.of(self.text[::-1], self.depth)
+        return Direction(self.text[::-1], self.depth)
 
     def words(self) -> Intervals:
         counts = np.bincount(self.text)
         first, found = np.cumsum(counts) - counts, np.flatnonzero(counts)[1:]
         return Intervals(first[found], first[found], counts[found], found[:, None])
 
-    def extended(self, phrases: Intervals, to_left: bool) -> Intervals:
-        """All phrases that are one of ``phrases`` and one more word, on its left or on its right."""
+    def extended(self, phrases: Intervals, to_left: bool, last: bool = False) -> Intervals:
+        """All phrases that are one of ``phrases`` and one more word, on its left or on its right.
+
+        After the ``last`` step only words and counts are of use: the intervals are left as they were.
+        """
         index = self.forward if to_left else self.backward
         near, far = phrases[:2] if to_left else phrases[1::-1]
         start = np.cumsum(phrases.count) - phrases.count
         source = np.repeat(np.arange(len(near)), phrases.count)
         place = np.arange(len(source)) - start[source] + near[source]
         word = index.before[place].astype(np.int64)
-        order = np.argsort(source * (word.max(initial=0) + 1) + word, kind="stable")
+        order = np.argsort(source * (word.max(initial=0) + 1) + word, kind=None if last else "stable")
         source, word, place = source[order], word[order], place[order]
         first = np.flatnonzero((np.diff(source, prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0))
         counts = np.diff(first, append=len(word))
-        # In the other order a phrase's places are sorted by this word, so those with smaller words come first.
-        new_near, new_far = index.place[place[first]], far[source[first]] + first - start[source[first]]
+        new_near, new_far = near[source[first]], far[source[first]]
+        if not last:
+            # In the other order a phrase's places are sorted by this word, so those with smaller words come first.
+            new_near, new_far = index.place[place[first]], new_far + first - start[source[first]]
         words = [word[first, None], phrases.words[source[first]]]
         columns = (new_near, new_far, counts, np.hstack(words)) if to_left else (new_far, new_near, counts, np.hstack(words[::-1]))
         return Intervals(*(column[word[first] > 0] for column in columns))
 
 
 def text_blocks(docs: DataFrame, text_column: str = "text", language_column: str = "lang", size: int = BLOCK) -> DataFrame:
-    """langs, words, text: blocks of texts as word numbers, and the words with their languages in order of number.
+    """words, text: blocks of texts as word numbers, and the words in order of number, both compressed.
 
     The same word has another number in each language.
     """
     def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
-            vocabulary = sorted((number, lang, word) for lang, own in known.items() for word, number in own.items() if number)
-            columns = [[[v[1] for v in vocabulary]], [[v[2].decode() for v in vocabulary]], [np.concatenate(texts).tobytes()]]
-            types = [pa.list_(pa.string()), pa.list_(pa.string()), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["langs", "words", "text"])
+            numbered = sorted((number, lang, word) for lang, own in known.items() for word, number in own.items() if number)
+            words = END.join(part for _, lang, word in numbered for part in (lang.encode(), word))
+            packed = [zstandard.compress(words), zstandard.compress(np.concatenate(texts))]
+            return pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in packed], ["words", "text"])
 
         def empty() -> tuple[dict, list, int]:
             number = count(1).__next__
@@ -135,53 +142,75 @@ def text_blocks(docs: DataFrame, text_column: str = "text", language_column: str
             yield block()
 
     return docs.select(F.coalesce(F.col(language_column), F.lit(NO_LANGUAGE)).alias("lang"),
-                       F.coalesce(F.col(text_column), F.lit("")).alias("text")).mapInArrow(
-        gathered, "langs array<string>, words array<string>, text binary")
+                       F.coalesce(F.col(text_column), F.lit("")).alias("text")).mapInArrow(gathered, "words binary, text binary")
+
+
+class Block(NamedTuple):
+    """A block of texts: word numbers, and each number's language and word, from 1 on."""
 
+    text: np.ndarray
+    langs: list[bytes]
+    words: list[bytes]
 
-def pair_keys(langs: list[str], words: list[str], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    @classmethod
+    def read(cls, batch: pa.RecordBatch, row: int) -> Block:
+        words, text = (zstandard.decompress(batch[name][row].as_py()) for name in ("words", "text"))
+        parts = words.split(END) if words else []
+        return cls(np.frombuffer(text, np.int32), [b"", *parts[::2]], [b"", *parts[1::2]])
+
+
+def word_keys(block: Block) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(lang + END + word) for lang, word in zip(block.langs, block.words, strict=True)], np.uint64)
+
+
+def pair_keys(keys: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """64-bit keys of word pairs, the same in all blocks. Two pairs might share one; they then count as more frequent than they are."""
-    own = np.array([0, *(xxhash.xxh64_intdigest(f"{lang} {word}") for lang, word in zip(langs, words, strict=True))], np.uint64)
-    return (own[first] * np.uint64(0x9E3779B97F4A7C15) + own[second]).view(np.int64)
+    return (keys[first] * np.uint64(0x9E3779B97F4A7C15) + keys[second]).view(np.int64)
 
 
 def block_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """block, pair, n: the word pairs of each block."""
     for batch in batches:
         for row in range(batch.num_rows):
-            block, langs, words, text = (batch[name][row].as_py() for name in ("block", "langs", "words", "text"))
-            index = BlockIndex(np.frombuffer(text, np.int32), 1)
-            pairs = index.extended(index.words(), to_left=True)
-            keys = pair_keys(langs, words, *pairs.words.T)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(pairs.count)], ["block", "pair", "n"])
+            block = Block.read(batch, row)
+            index = BlockIndex(block.text)
+            pairs = index.extended(index.words(), to_left=True, last=True)
+            keys = pair_keys(word_keys(block), *pairs.words.T)
+            names = np.full(len(keys), batch["block"][row].as_py(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (names, keys, pairs.count)], ["block", "pair", "n"])
+
+
+def of_frequent_pairs(text: np.ndarray, keys: np.ndarray, pairs: pa.Array) -> np.ndarray:
+    """The text cut between all words that are not one of ``pairs``, without words left alone."""
+    linked = pc.is_in(pa.array(pair_keys(keys, text[:-1], text[1:])), pairs).to_numpy(zero_copy_only=False) & (text[:-1] > 0) & (text[1:] > 0)
+    kept = np.flatnonzero(np.r_[linked, False] | np.r_[False, linked])
+    starts = np.flatnonzero(~np.r_[False, linked][kept])
+    return np.r_[np.insert(text[kept], starts, 0), np.int32(0)]
 
 
 def block_phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """lang, phrase, n: the words of each block, the phrases made of frequent pairs, and the number of all words as phrase ''."""
     for batch in batches:
         for row in range(batch.num_rows):
-            langs, words, text, pairs = (batch[name][row].as_py() for name in ("langs", "words", "text", "pairs"))
-            text = np.frombuffer(text, np.int32)
-            of_lang, of_word = pa.array([None, *langs]), pa.array([None, *words])
+            block = Block.read(batch, row)
+            langs, words = (pa.array(c, pa.binary()).cast(pa.string()) for c in (block.langs, block.words))
 
             def counted(phrases: Intervals) -> pa.RecordBatch:
-                columns = [of_word.take(pa.array(column)) for column in phrases.words.T]
+                columns = [words.take(pa.array(column)) for column in phrases.words.T]
                 joined = pc.binary_join_element_wise(*columns, " ") if len(columns) > 1 else columns[0]
-                return pa.RecordBatch.from_arrays([of_lang.take(pa.array(phrases.words[:, 0])), joined, pa.array(phrases.count)], ["lang", "phrase", "n"])
-
-            single = BlockIndex(text, 1).words()
-            yield counted(single)
-            sums = pa.table({"lang": of_lang.take(pa.array(single.words[:, 0])), "n": single.count}).group_by("lang").aggregate([("n", "sum")])
-            yield pa.RecordBatch.from_arrays([sums["lang"].combine_chunks(), pa.array([""] * len(sums)), sums["n_sum"].combine_chunks()], ["lang", "phrase", "n"])
-            linked = np.isin(pair_keys(langs, words, text[:-1], text[1:]), np.array(pairs or [], np.int64)) & (text[:-1] > 0) & (text[1:] > 0)
-            kept = np.flatnonzero(np.r_[linked, False] | np.r_[False, linked])
-            # A zero goes before each word that does not continue a frequent pair.
-            starts = np.flatnonzero(~np.r_[False, linked][kept])
-            index = BlockIndex(np.r_[np.insert(text[kept], starts, 0), np.int32(0)], LONGEST)
-            phrases = index.words()
-            for length in range(2, LONGEST + 1):
-                phrases = index.extended(phrases, to_left=length % 2 == 1)
-                yield counted(phrases)
+                return pa.RecordBatch.from_arrays([langs.take(pa.array(phrases.words[:, 0])), joined, pa.array(phrases.count)], ["lang", "phrase", "n"])
+
+            single = counted(BlockIndex(block.text).words())
+            yield single
+            sums = pa.table(single).group_by("lang").aggregate([("n", "sum")])
+            yield from pa.table({"lang": sums["lang"], "phrase": [""] * len(sums), "n": sums["n_sum"]}).to_batches()
+            pairs = batch["pairs"][row].values
+            if pairs is not None:
+                index = BlockIndex(of_frequent_pairs(block.text, word_keys(block), pairs), LONGEST)
+                phrases = index.words()
+                for length in range(2, LONGEST + 1):
+                    phrases = index.extended(phrases, to_left=length < LONGEST, last=length == LONGEST)
+                    yield counted(phrases)
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, text_column: str = "text", language_column: str = "lang", size: int = BLOCK) -> DataFrame:
@@ -193,7 +222,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, text_column: str =
     pairs = blocks.mapInArrow(block_pairs, "block long, pair long, n long")
     frequent = (pairs.withColumn("all", F.sum("n").over(Window.partitionBy("pair"))).filter(F.col("all") >= least)
                 .groupBy("block").agg(F.collect_list("pair").alias("pairs")))
-    found = (blocks.join(frequent, "block", "left").select("langs", "words", "text", "pairs")
+    found = (blocks.join(frequent, "block", "left").select("words", "text", "pairs")
              .mapInArrow(block_phrases, "lang string, phrase string, n long"))
     return (found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             .filter((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint())
