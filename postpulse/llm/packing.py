@@ -32,8 +32,8 @@ CAPACITY, END_ID = 1024, 2
 #: Large lengths are rounded up to at most so many sizes. Lengths count as large over these shares of a
 #: sequence; a plan is made for each, and the shortest plan is used.
 GROUPS, LARGE_OVER = 128, (1 / 2, 1 / 3)
-#: Words whose ids a Python worker remembers, about 100 MB.
-REMEMBERED = 1 << 19
+#: Words whose ids a Python worker remembers, about 25 MB, the longest that it does, and texts whose pieces it sends on together.
+REMEMBERED, LONGEST_WORD, TEXTS = 1 << 17, 64, 256
 
 
 class Run(NamedTuple):
@@ -214,7 +214,7 @@ class ByteEncoder:
 
     def after_space(self, chunk: str) -> bytes:
         found = self.ids(" " + chunk)
-        if len(self.known) < REMEMBERED:
+        if len(self.known) < REMEMBERED and len(chunk) <= LONGEST_WORD:
             self.known[chunk] = found
         return found
 
@@ -245,17 +245,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = byte_encoder(tokenizer_file), struct.pack("<I", end_id)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.frombuffer(encoder.encode(text or "") + end, "<u4")
-                start = 0
-                for piece, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
-                    own = ids[start:stop]
-                    rows.append((doc_id, piece, start, stop - start, own.astype("<u2" if own.max() < 1 << 16 else "<u4").tobytes()))
-                    start = stop
-            columns = zip(*rows, strict=True) if rows else [()] * len(schema)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
+        for whole in batches:
+            for first in range(0, whole.num_rows, TEXTS):
+                rows, batch = [], whole.slice(first, TEXTS)
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                    ids = np.frombuffer(encoder.encode(text or "") + end, "<u4")
+                    start = 0
+                    for piece, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
+                        own = ids[start:stop]
+                        rows.append((doc_id, piece, start, stop - start, own.astype("<u2" if own.max() < 1 << 16 else "<u4").tobytes()))
+                        start = stop
+                columns = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
