@@ -1,6 +1,6 @@
 """Fixed record schemas; no source is read with schema inference."""
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 HASHTAG = StructType([StructField("text", StringType())])
@@ -47,6 +47,28 @@ WIRE_RECORD = StructType([
     StructField("user", WIRE_USER),
 ])
 
+# The same record as a topic's Avro messages hold it: only the location may be missing.
+WIRE_MESSAGE = StructType([
+    StructField("id", LongType(), False),
+    StructField("full_text", StringType(), False),
+    StructField("location", StringType()),
+    StructField("created_at", StringType(), False),
+    StructField("hashtags", ArrayType(StructType([StructField("text", StringType(), False)]), False), False),
+    StructField("user", StructType([
+        StructField("id", LongType(), False),
+        StructField("screen_name", StringType(), False),
+        StructField("profile_image_https", StringType(), False),
+    ]), False),
+])
+
+# A message with its position in the topic.
+TOPIC_MESSAGE = StructType([
+    StructField("wire_partition", IntegerType()),
+    StructField("wire_offset", LongType()),
+    StructField("wire_timestamp", TimestampType()),
+    StructField("value", BinaryType()),
+])
+
 # A transport record together with its position in the transport log.
 WIRE_ENVELOPE = StructType(WIRE_RECORD.fields + [
     StructField("wire_partition", IntegerType()),
