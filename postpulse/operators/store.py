@@ -23,8 +23,11 @@ def hashtag_id_for(key: Column) -> Column:
     return F.xxhash64(key).bitwiseAND(F.lit(_ID_MASK)).bitwiseOR(F.lit(_ID_BASE))
 
 
-def user_candidates(enriched: DataFrame) -> DataFrame:
+# The derivations of single posts take further columns of the post to ``carry`` along.
+
+def user_candidates(enriched: DataFrame, *carry: str) -> DataFrame:
     return enriched.select(
+        *carry,
         F.col("user.id").alias("user_id"), F.col("user.screen_name").alias("screen_name"),
         F.col("user.profile_image_url_https").alias("profile_image_url_https"),
         F.col("created_at").alias("last_created_at"), F.col("id").alias("last_post_id"))
@@ -32,12 +35,15 @@ def user_candidates(enriched: DataFrame) -> DataFrame:
 
 def latest_users(candidates: DataFrame) -> DataFrame:
     """One row per user_id, from the candidate with the greatest (last_created_at,
-    last_post_id). A partial aggregate, so a hot author does not skew it."""
-    best = F.max(F.struct("last_created_at", "last_post_id", "screen_name",
-                          "profile_image_url_https")).alias("b")
+    last_post_id). Of deliveries of the same post, if they have a received_at, the earliest
+    counts. A partial aggregate, so a hot author does not skew it."""
+    delivery = ["received_at"] if "received_at" in candidates.columns else []
+    earlier = [(-F.unix_micros("received_at")).alias("earlier") for _ in delivery]
+    best = F.max(F.struct("last_created_at", "last_post_id", *earlier, "screen_name",
+                          "profile_image_url_https", *delivery)).alias("b")
     return (candidates.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(best)
             .select("user_id", "b.screen_name", "b.profile_image_url_https",
-                    "b.last_created_at", "b.last_post_id"))
+                    "b.last_created_at", "b.last_post_id", *[f"b.{c}" for c in delivery]))
 
 
 def upsert_users(stored_users: DataFrame, enriched: DataFrame) -> DataFrame:
@@ -52,39 +58,37 @@ def new_posts(enriched: DataFrame, known_ids: DataFrame) -> DataFrame:
     return enriched.join(known_ids.select("id"), "id", "left_anti")
 
 
-def post_rows(posts: DataFrame) -> DataFrame:
+def post_rows(posts: DataFrame, *carry: str) -> DataFrame:
     """Rows of the posts table, with 4-byte characters removed from the text."""
-    return posts.select("id", strip_non_bmp(F.col("full_text")).alias("full_text"), "location",
+    return posts.select(*carry, "id", strip_non_bmp(F.col("full_text")).alias("full_text"), "location",
                         "sentiment", "sentiment_ml", "created_at",
                         F.col("user.id").alias("user_id"))
 
 
-def post_term_links(posts: DataFrame) -> DataFrame:
-    return explode_elements(posts.withColumnRenamed("id", "post_id"), "categories", "post_id",
-                            alias="c").select("post_id", F.col("c.id").alias("term_id"))
+def post_term_links(posts: DataFrame, *carry: str) -> DataFrame:
+    return explode_elements(posts.withColumnRenamed("id", "post_id"), "categories", "post_id", *carry,
+                            alias="c").select(*carry, "post_id", F.col("c.id").alias("term_id"))
 
 
-def hashtag_occurrences(posts: DataFrame) -> DataFrame:
+def hashtag_occurrences(posts: DataFrame, *carry: str) -> DataFrame:
     return (explode_elements(posts.withColumnRenamed("id", "post_id"), "hashtags", "post_id",
-                             "created_at", alias="h", with_pos=True)
-            .select("post_id", "created_at", F.col("pos").cast("int").alias("pos"),
+                             "created_at", *carry, alias="h", with_pos=True)
+            .select(*carry, "post_id", "created_at", F.col("pos").cast("int").alias("pos"),
                     F.col("h.text").alias("spelling"), F.lower(F.col("h.text")).alias("key")))
 
 
-def hashtag_spellings(posts: DataFrame) -> DataFrame:
-    """Per case-folded text, the earliest occurrence by (created_at, post id, position)."""
+def new_hashtags(stored_dim: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """New dimension rows: one per case-folded text not yet stored, in the spelling of its
+    earliest occurrence by (created_at, post id, position)."""
     first = F.min(F.struct("created_at", "post_id", "pos", "spelling")).alias("f")
-    return (hashtag_occurrences(posts).groupBy("key").agg(first)
-            .select("key", F.col("f.created_at").alias("first_at"),
-                    F.col("f.post_id").alias("first_post_id"), F.col("f.pos").alias("first_pos"),
-                    F.col("f.spelling").alias("text")))
+    stored_keys = stored_dim.select(F.lower(F.col("text")).alias("key"))
+    return (occurrences.groupBy("key").agg(first).join(stored_keys, "key", "left_anti")
+            .select(hashtag_id_for(F.col("key")).alias("hashtag_id"), F.col("f.spelling").alias("text")))
 
 
 def hashtag_additions(stored_dim: DataFrame, posts: DataFrame) -> DataFrame:
-    """New dimension rows: one per case-folded text not yet stored, earliest spelling."""
-    stored_keys = stored_dim.select(F.lower(F.col("text")).alias("key"))
-    return (hashtag_spellings(posts).join(stored_keys, "key", "left_anti")
-            .select(hashtag_id_for(F.col("key")).alias("hashtag_id"), "text"))
+    """New dimension rows for the hashtags of these posts."""
+    return new_hashtags(stored_dim, hashtag_occurrences(posts))
 
 
 def dimension_resolver(dim: DataFrame) -> DataFrame:
@@ -95,12 +99,17 @@ def dimension_resolver(dim: DataFrame) -> DataFrame:
                     F.col("b.text").alias("hashtag_text")))
 
 
-def post_hashtag_links(posts: DataFrame, dim: DataFrame) -> DataFrame:
-    """One link per hashtag occurrence of each post: post_id, pos, hashtag_id, hashtag_text."""
-    return (hashtag_occurrences(posts).join(dimension_resolver(dim), "key", "inner")
+def resolved_links(occurrences: DataFrame, dim: DataFrame) -> DataFrame:
+    """One link per hashtag occurrence: post_id, pos, hashtag_id, hashtag_text."""
+    return (occurrences.join(dimension_resolver(dim), "key", "inner")
             .select("post_id", "pos", "hashtag_id", "hashtag_text"))
 
 
+def post_hashtag_links(posts: DataFrame, dim: DataFrame) -> DataFrame:
+    """The links of these posts' hashtags."""
+    return resolved_links(hashtag_occurrences(posts), dim)
+
+
 def resolve_spellings(spellings: DataFrame, dim: DataFrame) -> DataFrame:
     """Stored id of each exact spelling (text) that matches a dimension row."""
     return (spellings.withColumn("key", F.lower(F.col("text")))

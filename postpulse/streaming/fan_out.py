@@ -1,15 +1,15 @@
 """Fan-out of enriched post batches to the relational tables and the feed.
 
 Per batch, in foreign-key order: users, posts, post-term links, hashtag
-dimension rows, post-hashtag links, then the feed outbox. Every write
-replaces the batch's own partition, and every derivation looks only at
-stored rows and earlier batches, so a retried batch gives the same rows.
-
-The tables are kept as mergeable per-batch rows and read through views:
-users are the latest candidate per id; the hashtag dimension holds the
-stored rows plus, per case-folded text not stored, the earliest spelling
-seen by (created_at, post id, position) under a stable hashed id. Both
-merges give the same table whatever the batch boundaries are.
+occurrences, then the feed outbox. Every write replaces the batch's own rows, and every
+derivation looks only at stored rows and earlier batches, so a retried batch gives the same rows.
+
+The tables are kept as rows per batch and read through views that don't depend on
+the batches' order. Each row of a post carries the time of its delivery. If an earlier delivery
+of a stored post lands later, as after an outage, the batch names the stored one
+as replaced, and all that came from it disappears from the views. Users are the latest
+candidate per id. The hashtag dimension holds the stored rows plus, per case-folded text not
+stored, the earliest spelling seen, under a stable hashed id.
 """
 
 from __future__ import annotations
@@ -21,27 +21,34 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
 
 from postpulse import schemas
 from postpulse.operators import store
-from postpulse.streaming.tables import BatchTables
+from postpulse.streaming.tables import KEEP_REPLACED, BatchTables
+
+RECEIVED = StructField("received_at", TimestampType())
 
 ENRICHED_POST = StructType([
-    StructField("id", LongType()), StructField("received_at", TimestampType()),
+    StructField("id", LongType()), RECEIVED,
     StructField("full_text", StringType()), StructField("location", StringType()),
     StructField("sentiment", StringType()), StructField("sentiment_ml", StringType()),
     StructField("created_at", TimestampType()),
     StructField("hashtags", schemas.HASHTAGS), StructField("user", schemas.ENRICHED_USER),
     StructField("categories", ArrayType(schemas.CATEGORY)),
 ])
-POST_TERM = StructType([StructField("post_id", LongType()), StructField("term_id", IntegerType())])
-HASHTAG_CANDIDATE = StructType([
-    StructField("key", StringType()), StructField("first_at", TimestampType()),
-    StructField("first_post_id", LongType()), StructField("first_pos", IntegerType()),
-    StructField("text", StringType()), StructField("hashtag_id", LongType())])
-POST_HASHTAG = StructType([StructField("post_id", LongType()), StructField("pos", IntegerType()),
-                           StructField("hashtag_id", LongType())])
+DELIVERY = StructType([StructField("id", LongType()), RECEIVED])
 FEED = StructType([StructField("channel", StringType()), StructField("post_id", LongType()),
                    StructField("payload", StringType())])
 
-SINKS = ["users", "posts", "post_terms", "hashtags", "post_hashtags", "feed"]
+#: Tables kept per batch, with the column that their rows are sorted by.
+TABLES = {
+    "enriched": (ENRICHED_POST, "id"),
+    "replaced": (DELIVERY, "id"),
+    "users": (StructType([*schemas.USERS_TABLE.fields, RECEIVED]), "user_id"),
+    "posts": (StructType([*schemas.POSTS_TABLE.fields, RECEIVED]), "id"),
+    "post_terms": (StructType([StructField("post_id", LongType()), StructField("term_id", IntegerType()), RECEIVED]), "post_id"),
+    "hashtag_occurrences": (StructType([
+        StructField("post_id", LongType()), StructField("pos", IntegerType()), StructField("created_at", TimestampType()),
+        StructField("spelling", StringType()), StructField("key", StringType()), RECEIVED]), "post_id"),
+    "feed": (FEED, "post_id"),
+}
 
 
 class PostStore:
@@ -49,9 +56,9 @@ class PostStore:
 
     def __init__(self, spark: SparkSession, root: str, stored_users: DataFrame,
                  stored_posts: DataFrame, stored_hashtags: DataFrame,
-                 channel: str = store.FEED_CHANNEL):
+                 channel: str = store.FEED_CHANNEL, keep_replaced: float = KEEP_REPLACED):
         self.spark = spark
-        self.tables = BatchTables(spark, root)
+        self.tables = BatchTables(spark, root, keep_replaced=keep_replaced)
         self.stored_users = stored_users
         self.stored_posts = stored_posts
         self.stored_hashtags = stored_hashtags
@@ -59,78 +66,103 @@ class PostStore:
 
     # -- per-batch writes ------------------------------------------------------
 
-    def accepted_before(self, batch_id: int) -> DataFrame:
-        """Ids of posts accepted by earlier batches (the feed has one row each)."""
-        return self.tables.read("feed", FEED, before=batch_id).select(F.col("post_id").alias("id"))
+    def _write(self, name: str, df: DataFrame, batch_id: int) -> None:
+        schema, key = TABLES[name]
+        self.tables.write(name, df.select(*schema.fieldNames()), batch_id, [key])
+
+    def _read(self, name: str, before: int | None = None) -> DataFrame:
+        return self.tables.read(name, TABLES[name][0], before).drop("batch_id")
+
+    def stored_deliveries(self, batch_id: int, lowest_id: int | None, highest_id: int | None) -> DataFrame:
+        """id, received_at of posts that earlier batches accepted, within a range of ids.
+
+        Ids grow with time, so the cost of this read follows the batch, not the history."""
+        return (self._read("enriched", before=batch_id).select("id", "received_at")
+                .where(F.col("id").between(F.lit(lowest_id), F.lit(highest_id))))
+
+    def first_deliveries(self, posts: DataFrame, batch_id: int, bounds) -> DataFrame:
+        """``posts`` without those that an earlier batch has in the same or an earlier delivery."""
+        first = (self.stored_deliveries(batch_id, bounds["lo"], bounds["hi"])
+                 .groupBy("id").agg(F.min("received_at").alias("_first")))
+        return (posts.join(first, "id", "left")
+                .where(F.col("_first").isNull() | (F.col("received_at") < F.col("_first"))).drop("_first"))
 
     def write_batch(self, enriched: DataFrame, batch_id: int) -> None:
-        """Write one batch of enriched posts (one row per id, none accepted before)."""
-        t = self.tables
-        t.write("enriched", enriched.select(*ENRICHED_POST.fieldNames()), batch_id, ["id"])
-        batch = t.read("enriched", ENRICHED_POST).where(F.col("batch_id") == batch_id).drop("batch_id")
+        """Write one batch of enriched posts: one row per id, as ``first_deliveries`` leaves them."""
+        self._write("enriched", enriched, batch_id)
+        batch = self.tables.read_batch("enriched", ENRICHED_POST, batch_id)
         bounds = batch.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        in_range = F.col("id").between(bounds["lo"], bounds["hi"])
-        known = (self.stored_posts.select("id").where(in_range)
-                 .unionByName(t.read("posts", schemas.POSTS_TABLE, before=batch_id)
-                              .select("id").where(in_range)))
-        new = store.new_posts(batch, known)
-
-        t.write("users", store.latest_users(store.user_candidates(batch)), batch_id, ["user_id"])
-        t.write("posts", store.post_rows(new), batch_id, ["id"])
-        t.write("post_terms", store.post_term_links(new), batch_id, ["post_id"])
-        stored_keys = self.stored_hashtags.select(F.lower(F.col("text")).alias("key"))
-        candidates = (store.hashtag_spellings(new).join(stored_keys, "key", "left_anti")
-                      .withColumn("hashtag_id", store.hashtag_id_for(F.col("key"))))
-        t.write("hashtag_candidates", candidates.select(*HASHTAG_CANDIDATE.fieldNames()), batch_id)
-        resolver = (store.dimension_resolver(self.stored_hashtags).select("key", "hashtag_id")
-                    .unionByName(candidates.select("key", "hashtag_id")))
-        links = (store.hashtag_occurrences(new).join(resolver, "key", "inner")
-                 .select("post_id", "pos", "hashtag_id"))
-        t.write("post_hashtags", links, batch_id, ["post_id"])
-        t.write("feed", store.feed_messages(batch, self.channel), batch_id, ["post_id"])
+        replaced = self.stored_deliveries(batch_id, bounds["lo"], bounds["hi"]).join(batch.select("id"), "id", "left_semi")
+        self._write("replaced", replaced, batch_id)
+        in_range = F.col("id").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+        new = store.new_posts(batch, self.stored_posts.select("id").where(in_range))
+
+        self._write("users", store.latest_users(store.user_candidates(batch, "received_at")), batch_id)
+        self._write("posts", store.post_rows(new, "received_at"), batch_id)
+        self._write("post_terms", store.post_term_links(new, "received_at"), batch_id)
+        self._write("hashtag_occurrences", store.hashtag_occurrences(new, "received_at"), batch_id)
+        unsent = batch.join(self.tables.read_batch("replaced", DELIVERY, batch_id).select("id"), "id", "left_anti")
+        self._write("feed", store.feed_messages(unsent, self.channel), batch_id)
+
+    def compact(self) -> None:
+        """Merge the finished batches of every table. May run while a job writes further ones."""
+        for name, (schema, key) in TABLES.items():
+            self.tables.compact(name, schema, [key])
 
     # -- views -----------------------------------------------------------------
 
+    def _kept(self, name: str, key: str = "post_id") -> DataFrame:
+        """Rows of the table that come from no replaced delivery."""
+        replaced = self._read("replaced").withColumnRenamed("id", key)
+        return self._read(name).join(replaced, [key, "received_at"], "left_anti")
+
     def enriched(self) -> DataFrame:
-        return self.tables.read("enriched", ENRICHED_POST).drop("batch_id")
+        return self._kept("enriched", "id").select(*ENRICHED_POST.fieldNames())
 
     def users(self) -> DataFrame:
-        added = self.tables.read("users", schemas.USERS_TABLE).drop("batch_id")
-        return store.latest_users(self.stored_users.unionByName(added))
+        stored = self.stored_users.withColumn("received_at", F.lit(None).cast("timestamp"))
+        return store.latest_users(stored.unionByName(self._read("users"))).drop("received_at")
 
     def posts(self) -> DataFrame:
-        added = self.tables.read("posts", schemas.POSTS_TABLE).drop("batch_id")
-        return self.stored_posts.unionByName(added)
+        return self.stored_posts.unionByName(self.added_posts())
 
     def added_posts(self) -> DataFrame:
-        return self.tables.read("posts", schemas.POSTS_TABLE).drop("batch_id")
+        return self._kept("posts", "id").select(*schemas.POSTS_TABLE.fieldNames())
 
     def post_terms(self) -> DataFrame:
-        return self.tables.read("post_terms", POST_TERM).drop("batch_id")
+        return self._kept("post_terms").select("post_id", "term_id")
 
     def hashtags(self) -> DataFrame:
-        cand = self.tables.read("hashtag_candidates", HASHTAG_CANDIDATE)
-        first = F.min(F.struct("first_at", "first_post_id", "first_pos", "text", "hashtag_id"))
-        added = (cand.groupBy("key").agg(first.alias("f"))
-                 .select(F.col("f.hashtag_id").alias("hashtag_id"), F.col("f.text").alias("text")))
-        return self.stored_hashtags.unionByName(added)
+        return self.stored_hashtags.unionByName(store.new_hashtags(self.stored_hashtags, self._kept("hashtag_occurrences")))
 
     def post_hashtags(self) -> DataFrame:
-        links = self.tables.read("post_hashtags", POST_HASHTAG).drop("batch_id")
-        dim = self.hashtags()
-        return links.join(dim.withColumnRenamed("text", "hashtag_text"), "hashtag_id", "inner") \
-            .select("post_id", "pos", "hashtag_id", "hashtag_text")
+        return store.resolved_links(self._kept("hashtag_occurrences"), self.hashtags())
 
     def feed(self) -> DataFrame:
-        return self.tables.read("feed", FEED).drop("batch_id")
+        return self._read("feed")
+
+    def joined_posts(self) -> DataFrame:
+        """Every post with its author's name, its terms and its hashtags, as readers of the store see it.
+
+        Posts that this store added have the time of their kept delivery as received_at."""
+        def listed(links: DataFrame, order: str, value: str, name: str) -> DataFrame:
+            pairs = F.sort_array(F.collect_list(F.struct(order, F.col(value).alias("_value"))))
+            return links.groupBy(F.col("post_id").alias("id")).agg(F.transform(pairs, lambda p: p["_value"]).alias(name))
+
+        terms = listed(self.post_terms(), "term_id", "term_id", "term_ids")
+        hashtags = listed(self.post_hashtags(), "pos", "hashtag_text", "hashtags")
+        stored = self.stored_posts.withColumn("received_at", F.lit(None).cast("timestamp"))
+        return (stored.unionByName(self._kept("posts", "id")).join(self.users().select("user_id", "screen_name"), "user_id", "left")
+                .join(terms, "id", "left").join(hashtags, "id", "left")
+                .select(*schemas.POSTS_TABLE.fieldNames(), "received_at", "screen_name",
+                        F.coalesce("term_ids", F.array().cast("array<int>")).alias("term_ids"),
+                        F.coalesce("hashtags", F.array().cast("array<string>")).alias("hashtags")))
 
     def sink_counts(self) -> DataFrame:
         """Rows per sink: table sizes for users, posts and hashtags; rows added otherwise."""
         parts = [("users", self.users()), ("posts", self.posts()),
                  ("post_terms", self.post_terms()), ("hashtags", self.hashtags()),
-                 ("post_hashtags", self.tables.read("post_hashtags", POST_HASHTAG)),
+                 ("post_hashtags", self._kept("hashtag_occurrences")),
                  ("feed", self.feed())]
         out = None
         for name, df in parts:

@@ -15,9 +15,10 @@ from postpulse.plans.inputs import Enrichment
 from postpulse.session import new_work_dir
 from postpulse.sources import tables
 from postpulse.streaming.fan_out import PostStore
-from postpulse.streaming.jobs import (WireLog, WireOutbox, start_consumer_job, start_direct_job,
-                                      start_producer_job)
-from postpulse.streaming.sources import post_stream, wire_stream
+from postpulse.streaming.jobs import (MessageLog, MessageOutbox, WireLog, WireOutbox, start_consumer_job,
+                                      start_direct_job, start_producer_job)
+from postpulse.streaming.sources import message_stream, post_stream, wire_stream
+from postpulse.streaming.tables import COMPACT_EVERY
 from postpulse.streaming.trends import TrendStore, start_trend_query
 
 CATCH_UP = {"availableNow": True}
@@ -35,7 +36,7 @@ def post_store_for(spark: SparkSession, data_dir: str, root: str) -> PostStore:
 
 def run_direct(spark: SparkSession, data_dir: str, source: str | None = None,
                root: str | None = None, max_files_per_trigger: int | None = None,
-               enrichment: Enrichment | None = None):
+               enrichment: Enrichment | None = None, compact_every: int = COMPACT_EVERY):
     """Run the direct job (with its trend branch) until caught up."""
     root = root or new_work_dir(spark, "direct-job")
     enrichment = enrichment or Enrichment(spark, data_dir)
@@ -43,7 +44,7 @@ def run_direct(spark: SparkSession, data_dir: str, source: str | None = None,
     trends = TrendStore(spark, f"{root}/trends")
     posts = post_stream(spark, source or tables.stream_path(spark, data_dir, "posts_raw"),
                         max_files_per_trigger)
-    job = start_direct_job(spark, posts, enrichment, store, trends, f"{root}/checkpoints", CATCH_UP)
+    job = start_direct_job(spark, posts, enrichment, store, trends, f"{root}/checkpoints", CATCH_UP, compact_every)
     job.wait()
     return store, trends
 
@@ -69,13 +70,14 @@ def trend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.top()
 
 
-def run_producer(spark: SparkSession, data_dir: str, with_trends: bool = True):
+def run_producer(spark: SparkSession, data_dir: str, with_trends: bool = True, as_messages: bool = False,
+                 source: str | None = None, root: str | None = None, max_files_per_trigger: int | None = None):
     """Run the producer job (and its trend branch) until caught up."""
-    root = new_work_dir(spark, "producer-job")
+    root = root or new_work_dir(spark, "producer-job")
     enrichment = Enrichment(spark, data_dir, model=_no_model())
-    outbox = WireOutbox(spark, f"{root}/transport")
+    outbox = (MessageOutbox if as_messages else WireOutbox)(spark, f"{root}/transport")
     trends = TrendStore(spark, f"{root}/trends") if with_trends else None
-    posts = post_stream(spark, tables.stream_path(spark, data_dir, "posts_raw"))
+    posts = post_stream(spark, source or tables.stream_path(spark, data_dir, "posts_raw"), max_files_per_trigger)
     start_producer_job(spark, posts, enrichment, outbox, trends, f"{root}/checkpoints",
                        CATCH_UP).wait()
     return outbox, trends
@@ -103,6 +105,30 @@ def wire_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbox.records()
 
 
+def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Avro messages that the producer sends, one per accepted post that can be encoded."""
+    outbox, _ = run_producer(spark, data_dir, with_trends=False, as_messages=True)
+    return outbox.messages()
+
+
+def read_topic(spark: SparkSession, source: str, root: str | None = None, max_files_per_trigger: int | None = None) -> MessageLog:
+    """Decode the topic messages landed in a folder until caught up. The log holds records and damaged messages."""
+    root = root or new_work_dir(spark, "topic-reader")
+    log = MessageLog(spark, f"{root}/messages")
+    messages = message_stream(spark, source, max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            log.write_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    (messages.writeStream.option("checkpointLocation", f"{root}/checkpoints/reader")
+     .foreachBatch(process).trigger(**CATCH_UP).start().awaitTermination())
+    return log
+
+
 def run_consumer(spark: SparkSession, data_dir: str, source: str | None = None,
                  root: str | None = None, max_files_per_trigger: int | None = None):
     """Run the consumer job until caught up."""

@@ -30,18 +30,28 @@ def wire_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.load(path)
 
 
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   fmt: str = "parquet") -> DataFrame:
+    """Topic messages with their position, landed as files under ``path``."""
+    reader = spark.readStream.schema(schemas.TOPIC_MESSAGE).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
+
+
+def kafka_message_stream(spark: SparkSession, servers: str, topic: str,
+                         starting_offsets: str = "latest") -> DataFrame:
+    """The messages of a Kafka topic in the same columns. Needs the Spark Kafka connector on the classpath."""
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic).option("startingOffsets", starting_offsets).load()
+            .selectExpr("partition as wire_partition", "offset as wire_offset", "timestamp as wire_timestamp", "value"))
+
+
 def kafka_wire_stream(spark: SparkSession, servers: str, topic: str,
                       starting_offsets: str = "latest") -> DataFrame:
-    """Transport records from a Kafka topic whose values are JSON transport records.
-
-    Needs the Spark Kafka connector on the classpath. The partition and offset
-    of each message become wire_partition and wire_offset.
-    """
+    """Transport records from a Kafka topic whose values are JSON transport records."""
     from pyspark.sql import functions as F
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
     rec = F.from_json(F.col("value").cast("string"), schemas.WIRE_RECORD).alias("r")
-    return raw.select(rec, F.col("partition").alias("wire_partition"),
-                      F.col("offset").alias("wire_offset"),
-                      F.col("timestamp").alias("wire_timestamp")).select(
-        "r.*", "wire_partition", "wire_offset", "wire_timestamp")
+    return (kafka_message_stream(spark, servers, topic, starting_offsets)
+            .select(rec, "wire_partition", "wire_offset", "wire_timestamp")
+            .select("r.*", "wire_partition", "wire_offset", "wire_timestamp"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from postpulse.operators.trends import (TOP_K, TRENDS_CHANNEL, WINDOW_LENGTH, WINDOW_SLIDE,
                                         explode_hashtags, top_tags, trend_messages)
-from postpulse.streaming.tables import BatchTables
+from postpulse.streaming.tables import BatchTables, Compactor
 
 # Posts land up to some hours late; a window is published after this long.
 DEFAULT_DELAY = "7 hours"
@@ -38,21 +38,31 @@ class TrendStore:
         self.spark = spark
         self.tables = BatchTables(spark, root)
         self.delay_us = _interval_micros(spark, delay)
+        self.window_us = _interval_micros(spark, WINDOW_LENGTH)
         self.channel = channel
         self.k = k
 
-    def counts(self, upto: int | None = None) -> DataFrame:
-        """window_end, tag, n over all batches, or those up to ``upto``."""
+    def counts(self, upto: int | None = None, since_us: int | None = None, until_us: int | None = None) -> DataFrame:
+        """window_end, tag, n over all batches, or those up to ``upto``.
+
+        Slots that begin before ``since_us`` or after ``until_us`` are not read."""
         slots = self.tables.read("trend_slots", SLOTS, before=None if upto is None else upto + 1)
+        if since_us is not None:
+            slots = slots.where(F.col("slot") >= F.timestamp_micros(F.lit(since_us)))
+        if until_us is not None:
+            slots = slots.where(F.col("slot") <= F.timestamp_micros(F.lit(until_us)))
         summed = slots.groupBy("slot", "tag").agg(F.sum("n").alias("n"))
         return (summed.groupBy(F.window("slot", WINDOW_LENGTH, WINDOW_SLIDE).alias("w"), "tag")
                 .agg(F.sum("n").alias("n")).select(F.col("w.end").alias("window_end"), "tag", "n"))
 
     def _latest_before(self, batch_id: int) -> int | None:
         """Time of the latest post of all earlier batches, as the batch before noted it."""
-        row = (self.tables.read("trend_progress", PROGRESS)
-               .where(F.col("batch_id") == batch_id - 1).agg(F.max("latest_us")).first())
-        return row[0]
+        return self.tables.read_batch("trend_progress", PROGRESS, batch_id - 1).agg(F.max("latest_us")).first()[0]
+
+    def compact(self) -> None:
+        """Merge the finished batches of every table."""
+        for name, schema, order in (("trend_slots", SLOTS, ["slot"]), ("trend_progress", PROGRESS, None), ("trends", MESSAGES, ["window_end"])):
+            self.tables.compact(name, schema, order)
 
     def write_batch(self, occurrences: DataFrame, batch_id: int) -> None:
         """Store the batch's counts, then publish the windows that it closes."""
@@ -74,7 +84,8 @@ class TrendStore:
         closing = end_us <= now - self.delay_us
         if before is not None:
             closing &= end_us > before - self.delay_us
-        top = top_tags(self.counts(batch_id).where(closing), self.k)
+        since = None if before is None else before - self.delay_us - self.window_us
+        top = top_tags(self.counts(batch_id, since, now - self.delay_us).where(closing), self.k)
         self.tables.write("trends", trend_messages(top, self.channel), batch_id)
 
     def top(self) -> DataFrame:
@@ -86,10 +97,17 @@ class TrendStore:
 
 
 def start_trend_query(posts: DataFrame, trend_store: TrendStore, checkpoint: str,
-                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, name: str | None = None,
+                      compactor: Compactor | None = None) -> StreamingQuery:
     """Count every landed post's hashtags (no quality filter) by creation time."""
+    compactor = compactor or Compactor(trend_store)
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        trend_store.write_batch(df, batch_id)
+        compactor.after(batch_id)
+
     writer = (explode_hashtags(posts).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: trend_store.write_batch(df, batch_id)))
+              .foreachBatch(process))
     if name:
         writer = writer.queryName(name)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
