@@ -26,7 +26,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import explode_elements
+from postpulse.functions.text import explode_elements, remove_stop_words, tokenize
+from postpulse.sources.manifests import names_in
 
 NUM_FEATURES = 1 << 20
 SMOOTHING = 1.0
@@ -62,10 +63,13 @@ class NaiveBayesModel:
     """Counts per (label, feature), with one marker row per label holding the
     number of documents. Class and feature tables are derived from them:
     classes (label, n_docs, n_tokens, log_prior) and features (label, feature,
-    n_cf, log_likelihood). ``gains`` is the stored gain table of a prepared model."""
+    n_cf, log_likelihood). ``gains`` is the stored gain table of a prepared model. A model trained
+    without its ``stop_words`` leaves them out of the texts that it labels, too."""
 
     counts: DataFrame
     gains: DataFrame | None = None
+    smoothing: float = SMOOTHING
+    stop_words: tuple[str, ...] = ()
 
     # -- training -------------------------------------------------------------
 
@@ -81,10 +85,22 @@ class NaiveBayesModel:
 
     def save(self, path: str) -> None:
         self.counts.repartition("label").write.mode("overwrite").parquet(f"{path}/counts")
+        if self.smoothing != SMOOTHING or self.stop_words:
+            settings = self.counts.sparkSession.createDataFrame(
+                [(self.smoothing, list(self.stop_words))], "smoothing double, stop_words array<string>")
+            settings.write.mode("overwrite").parquet(f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
-        return cls(spark.read.parquet(f"{path}/counts"))
+        model = cls(spark.read.parquet(f"{path}/counts"))
+        if "settings" in names_in(spark, path):
+            settings = spark.read.parquet(f"{path}/settings").first()
+            model = replace(model, smoothing=settings.smoothing, stop_words=tuple(settings.stop_words))
+        return model
+
+    def tokens(self, cleaned: Column) -> Column:
+        """The tokens of cleaned text that this model looks at."""
+        return tokenize(remove_stop_words(cleaned, self.stop_words) if self.stop_words else cleaned)
 
     def prepared(self, path: str) -> "NaiveBayesModel":
         """The same model with its gain table stored in the new folder ``path``, so that
@@ -104,8 +120,8 @@ class NaiveBayesModel:
         totals = per_class.agg(F.sum("n_docs").alias("_n"), F.count(F.lit(1)).alias("_k"))
         return (per_class.crossJoin(F.broadcast(totals))
                 .select("label", "n_docs", "n_tokens",
-                        F.log((F.col("n_docs") + SMOOTHING)
-                              / (F.col("_n") + F.col("_k") * SMOOTHING)).alias("log_prior")))
+                        F.log((F.col("n_docs") + self.smoothing)
+                              / (F.col("_n") + F.col("_k") * self.smoothing)).alias("log_prior")))
 
     @property
     def features(self) -> DataFrame:
@@ -114,8 +130,8 @@ class NaiveBayesModel:
         # One row per class: adaptive execution broadcasts it once it sees its size.
         return (seen.join(self.classes.select("label", "n_tokens"), "label")
                 .select("label", "feature", "n_cf",
-                        F.log((F.col("n_cf") + SMOOTHING)
-                              / (F.col("n_tokens") + NUM_FEATURES * SMOOTHING))
+                        F.log((F.col("n_cf") + self.smoothing)
+                              / (F.col("n_tokens") + NUM_FEATURES * self.smoothing))
                         .alias("log_likelihood")))
 
     def model_rows(self) -> DataFrame:
@@ -146,7 +162,7 @@ class NaiveBayesModel:
     def _class_list(self) -> list[tuple[int, float, float]]:
         rows = self.classes.orderBy("label").collect()
         return [(r["label"], r["log_prior"],
-                 -math.log(r["n_tokens"] + NUM_FEATURES * SMOOTHING)) for r in rows]
+                 math.log(self.smoothing) - math.log(r["n_tokens"] + NUM_FEATURES * self.smoothing)) for r in rows]
 
     def gain_table(self) -> DataFrame:
         """One row per seen feature: the score gain of each class over an unseen

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.formats import format_location, iso_instant, parse_wire_time
-from postpulse.functions.text import clean_text, remove_stop_words, tokenize
+from postpulse.functions.text import clean_text, remove_stop_words
 from postpulse.operators.bayes import NaiveBayesModel, polarity_to_label
 from postpulse.operators.sentences import Lexicon, SentenceScorer, sentiment_columns
 from postpulse.operators.topics import TopicTerms
@@ -78,7 +78,7 @@ def enrich(posts: DataFrame, keys: list[str], terms: TopicTerms, lexicon: Lexico
     df = (posts.withColumn("cleaned", cleaned)
           .withColumn("categories", terms.categorize(F.col("full_text"))))
     df = sentiment_columns(df, keys, "cleaned", lexicon=lexicon, scorer=scorer)
-    df = df.withColumn("tokens", tokenize(F.col("cleaned")))
+    df = df.withColumn("tokens", model.tokens(F.col("cleaned")))
     keep = [c for c in ["full_text", "location", "sentiment", "created_at", "hashtags", "user",
                         "categories", *carry] if c not in keys]
     scored = model.predict(df, keys, "tokens", carry=keep)

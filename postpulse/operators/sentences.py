@@ -10,7 +10,7 @@ example a pandas UDF around a trained model.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,12 @@ def clamp_class(total: Column) -> Column:
 
 
 class Lexicon:
-    """Word weights for the default sentence scorer."""
+    """Word weights for the default sentence scorer.
 
-    def __init__(self, table: DataFrame, max_literal: int = MAX_LITERAL_LEXICON):
+    With ``cuts``, four numbers in order, a sentence's class is how many of them the sum of its weights exceeds."""
+
+    def __init__(self, table: DataFrame, max_literal: int = MAX_LITERAL_LEXICON, cuts: Sequence[int] | None = None):
+        self.cuts = cuts
         self.table = table.select(F.col("word").cast("string"), F.col("weight").cast("int"))
         n = self.table.count()
         self.literal = None
@@ -43,6 +46,21 @@ class Lexicon:
                                                                      F.lit(r["weight"]))]) \
                 if rows else F.create_map().cast("map<string,int>")
 
+    def save(self, path: str) -> None:
+        self.table.write.parquet(f"{path}/words")
+        self.table.sparkSession.createDataFrame([(self.cuts,)], "cuts array<int>").write.parquet(f"{path}/cuts")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Lexicon":
+        return cls(spark.read.parquet(f"{path}/words"), cuts=spark.read.parquet(f"{path}/cuts").first().cuts)
+
+    def to_class(self, total: Column) -> Column:
+        return clamp_class(total) if self.cuts is None else self.class_above(total, self.cuts)
+
+    @staticmethod
+    def class_above(total: Column, cuts: Sequence[int]) -> Column:
+        return sum(((total > F.lit(cut)).cast("int") for cut in cuts), F.lit(0))
+
     def scorer(self) -> SentenceScorer | None:
         """A per-row scorer when the lexicon is small enough, else None."""
         if self.literal is None:
@@ -52,7 +70,7 @@ class Lexicon:
         def score(sentence: Column) -> Column:
             weights = F.transform(sentence_words(sentence),
                                   lambda w: F.coalesce(F.element_at(lex, w), F.lit(0)))
-            return clamp_class(F.aggregate(weights, F.lit(0), lambda a, x: a + x))
+            return self.to_class(F.aggregate(weights, F.lit(0), lambda a, x: a + x))
         return score
 
 
@@ -70,13 +88,16 @@ def score_sentence_table(sent: DataFrame, keys: list[str], lexicon: Lexicon | No
     fn = scorer or (lexicon.scorer() if lexicon else None)
     if fn is not None:
         return sent.withColumn("cls", fn(F.col("sentence")))
-    # Large lexicon: explode the words and join; Spark picks the join strategy.
+    return sentence_totals(sent, keys, lexicon).withColumn("cls", lexicon.to_class(F.col("total"))).drop("total")
+
+
+def sentence_totals(sent: DataFrame, keys: list[str], lexicon: Lexicon) -> DataFrame:
+    """Add the sum of word weights to a sentence table, by a join for lexicons of any size."""
     words = explode_elements(sent.withColumn("_words", sentence_words("sentence")), "_words",
                              *keys, "pos", alias="word")
     sums = (words.join(lexicon.table, "word", "inner")
             .groupBy(*keys, "pos").agg(F.sum("weight").alias("total")))
-    return (sent.join(sums, [*keys, "pos"], "left")
-            .withColumn("cls", clamp_class(F.coalesce(F.col("total"), F.lit(0)))).drop("total"))
+    return sent.join(sums, [*keys, "pos"], "left").withColumn("total", F.coalesce(F.col("total"), F.lit(0)))
 
 
 def _rollup_arrays(classes: Column, lengths: Column) -> dict[str, Column]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.bind import let
@@ -126,6 +126,31 @@ class TopicTerms:
                         lambda h: F.array_contains(kws, F.lower(h["text"])))
 
 
+def keyword_suggestions(posts: DataFrame, terms: TopicTerms, per_term: int = 10) -> DataFrame:
+    """Hashtags that a term's posts carry more often than chance and that hold no keyword yet.
+
+    ``posts`` has one row per post with text and hashtags. Of n posts, t belong to a term, h
+    carry a tag and b do both; tags are ranked by the excess b - t * h / n. Result: term_id,
+    rank, tag, n_both, n_tag, excess.
+    """
+    tags = F.array_distinct(F.transform("hashtags", lambda h: F.lower(h["text"])))
+    found = posts.select(F.transform(terms.categorize(F.col("text")), lambda c: c["id"]).alias("terms"),
+                         F.filter(tags, lambda tag: tag.isNotNull()).alias("tags")).checkpoint()
+    n = found.count()
+    by_term = found.select(F.explode("terms").alias("term_id")).groupBy("term_id").agg(F.count(F.lit(1)).alias("n_term"))
+    by_tag = found.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n_tag"))
+    by_both = (found.select(F.explode("terms").alias("term_id"), "tags").select("term_id", F.explode("tags").alias("tag"))
+               .groupBy("term_id", "tag").agg(F.count(F.lit(1)).alias("n_both")))
+    for keyword in terms.lower_keywords:
+        by_both = by_both.where(~F.contains("tag", F.lit(keyword)))
+    # Compared as whole numbers, since equal excesses may differ once divided. Products may pass 64 bits.
+    whole = F.col("n_both").cast("decimal(19,0)") * F.lit(n) - F.col("n_term").cast("decimal(19,0)") * F.col("n_tag")
+    rank = F.row_number().over(Window.partitionBy("term_id").orderBy(F.desc("whole"), "tag"))
+    return (by_both.join(by_term, "term_id").join(by_tag, "tag").withColumn("whole", whole).where("whole > 0")
+            .withColumn("rank", rank).where(F.col("rank") <= per_term)
+            .select("term_id", "rank", "tag", "n_both", "n_tag", (F.col("whole").cast("double") / n).alias("excess")))
+
+
 def _tracking_words_py(phrase: str) -> list[str]:
     """Word runs of a keyword phrase, matching the tracking-word pattern of the text side."""
     out, cur = [], []

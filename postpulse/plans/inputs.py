@@ -42,7 +42,7 @@ def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None
     if none is given. Jobs that only score can load it from there with NaiveBayesModel.load."""
     model_dir = model_dir or new_work_dir(spark, "naive-bayes")
     NaiveBayesModel.train(training_documents(read_training_table(spark, data_dir))).save(model_dir)
-    return NaiveBayesModel.load(spark, model_dir).prepared(new_work_dir(spark, "naive-bayes-gains"))
+    return NaiveBayesModel.load(spark, model_dir)
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
@@ -54,11 +54,12 @@ class Enrichment:
     """Everything the enrichment of one job run needs, loaded once."""
 
     def __init__(self, spark: SparkSession, data_dir: str, model: NaiveBayesModel | None = None,
-                 scorer=None, stop_words: list[str] | None = None):
+                 scorer=None, stop_words: list[str] | None = None, lexicon: Lexicon | None = None):
         self.spark = spark
         self.terms = load_terms(spark, data_dir)
-        self.lexicon = load_lexicon(spark, data_dir)
-        self.model = model or train_model(spark, data_dir)
+        self.lexicon = lexicon or load_lexicon(spark, data_dir)
+        # A job scores many batches, so the model's gain table is derived once.
+        self.model = model or train_model(spark, data_dir).prepared(new_work_dir(spark, "naive-bayes-gains"))
         self.scorer = scorer
         self.stop_words = stop_words
 

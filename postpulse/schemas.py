@@ -86,6 +86,13 @@ TRAINING_ROW = StructType([
     StructField("tweet", StringType()),
 ])
 
+# Labeled posts for measuring accuracy.
+HELDOUT_ROW = StructType([
+    StructField("id", LongType()),
+    StructField("polarity", IntegerType()),
+    StructField("tweet", StringType()),
+])
+
 TERM = StructType([
     StructField("id", IntegerType()),
     StructField("name", StringType()),

@@ -54,6 +54,11 @@ def read_lexicon(spark: SparkSession, base: str) -> DataFrame:
                                                      F.col("weight").cast("int"))
 
 
+def read_heldout_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Labeled posts kept apart from training; a repeated id is the same row again and counts once."""
+    return read_table(spark, base, "heldout_posts", schemas.HELDOUT_ROW).dropDuplicates(["id"])
+
+
 def read_stop_words(spark: SparkSession, base: str) -> DataFrame:
     """The stop list for optional stop-word removal."""
     return read_table(spark, base, "stop_words").select(F.col("word").cast("string"))

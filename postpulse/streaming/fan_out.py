@@ -56,13 +56,16 @@ class PostStore:
 
     def __init__(self, spark: SparkSession, root: str, stored_users: DataFrame,
                  stored_posts: DataFrame, stored_hashtags: DataFrame,
-                 channel: str = store.FEED_CHANNEL, keep_replaced: float = KEEP_REPLACED):
+                 channel: str = store.FEED_CHANNEL, keep_replaced: float = KEEP_REPLACED,
+                 deleted_authors: DataFrame | None = None):
+        """Posts by ``deleted_authors`` (user_id) are not taken in."""
         self.spark = spark
         self.tables = BatchTables(spark, root, keep_replaced=keep_replaced)
         self.stored_users = stored_users
         self.stored_posts = stored_posts
         self.stored_hashtags = stored_hashtags
         self.channel = channel
+        self.deleted_authors = deleted_authors
 
     # -- per-batch writes ------------------------------------------------------
 
@@ -81,7 +84,9 @@ class PostStore:
                 .where(F.col("id").between(F.lit(lowest_id), F.lit(highest_id))))
 
     def first_deliveries(self, posts: DataFrame, batch_id: int, bounds) -> DataFrame:
-        """``posts`` without those that an earlier batch has in the same or an earlier delivery."""
+        """``posts`` without those that an earlier batch has in the same or an earlier delivery, and those of deleted authors."""
+        if self.deleted_authors is not None:
+            posts = posts.join(self.deleted_authors, F.col("user.id") == F.col("user_id"), "left_anti")
         first = (self.stored_deliveries(batch_id, bounds["lo"], bounds["hi"])
                  .groupBy("id").agg(F.min("received_at").alias("_first")))
         return (posts.join(first, "id", "left")

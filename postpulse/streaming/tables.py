@@ -13,17 +13,17 @@ again as soon as newer ones have grown to their size. So there are few of them,
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from postpulse.sources.manifests import Manifests, file_system, names_in
+
 #: Usual size of a merged file.
 FILE_BYTES = 256 << 20
 #: Seconds for which replaced folders stay, so that queries which began before can end.
@@ -57,58 +57,24 @@ class BatchTables:
 
     # -- files ------------------------------------------------------------------
 
-    def _hadoop(self, path: str):
-        """Path object and file system of a path."""
-        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def _batches(self, name: str) -> dict[int, str]:
+        return {int(n.removeprefix("batch_id=")): f"{self.path(name)}/{n}"
+                for n in names_in(self.spark, self.path(name)) if n.startswith("batch_id=")}
 
-    def _names(self, path: str) -> list[str]:
-        hadoop_path, fs = self._hadoop(path)
-        return [s.getPath().getName() for s in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+    def _manifests(self, name: str) -> Manifests:
+        return Manifests(self.spark, f"{self.path(name)}/_manifests")
 
     def _manifest(self, name: str) -> tuple[int, list[Merged]]:
         """Number and content of the latest manifest; 0 if nothing was merged yet."""
-        numbers = [int(n.removesuffix(".json")) for n in self._names(f"{self.path(name)}/_manifests") if n.endswith(".json")]
-        if not numbers:
-            return 0, []
-        path, fs = self._hadoop(f"{self.path(name)}/_manifests/{max(numbers)}.json")
-        stream = fs.open(path)
-        try:
-            content = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return max(numbers), [Merged(**m) for m in json.loads(content)]
-
-    def _add_manifest(self, name: str, number: int, merged: list[Merged]) -> bool:
-        """Write a manifest whole or not at all; False if there is one with this number already."""
-        jvm = self.spark.sparkContext._jvm
-        target = f"{self.path(name)}/_manifests/{number}.json"
-        draft, fs = self._hadoop(f"{target}.{uuid.uuid4().hex}")
-        stream = fs.create(draft)
-        try:
-            stream.write(json.dumps([asdict(m) for m in merged]).encode())
-        finally:
-            stream.close()
-        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-            fs.makeQualified(draft).toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
-        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
-        try:
-            context.rename(draft, jvm.org.apache.hadoop.fs.Path(target), options)
-        except Py4JJavaError as error:
-            fs.delete(draft, False)
-            if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
-                return False
-            raise
-        self._made.add(target)
-        return True
+        number, content = self._manifests(name).latest()
+        return number, [Merged(**m) for m in content or []]
 
     def _folders(self, name: str) -> tuple[int, list[Merged], dict[int, str]]:
         """Latest manifest with its number, and the folders of the batches after it."""
         while True:
             number, merged = self._manifest(name)
             upto = merged[-1].last if merged else -1
-            batches = {int(n.removeprefix("batch_id=")): f"{self.path(name)}/{n}"
-                       for n in self._names(self.path(name)) if n.startswith("batch_id=")}
+            batches = self._batches(name)
             # Another manifest may have come since; then some of these batches may be gone.
             if self._manifest(name)[0] == number:
                 return number, merged, {i: p for i, p in sorted(batches.items()) if i > upto}
@@ -163,7 +129,7 @@ class BatchTables:
         if len(finished) < 2:
             return False
         taken = [path for _, path in finished]
-        size = sum(fs.getContentSummary(path).getLength() for path, fs in map(self._hadoop, taken))
+        size = sum(fs.getContentSummary(path).getLength() for path, fs in (file_system(self.spark, t) for t in taken))
         while merged and merged[-1].size <= size:
             older = merged.pop()
             taken, size = [older.folder, *taken], size + older.size
@@ -172,17 +138,19 @@ class BatchTables:
         folder = f"{self.path(name)}/merged-{uuid.uuid4().hex}"
         rows.sortWithinPartitions(*(sort_by or ["batch_id"])).write.format(self.fmt).save(folder)
         self._made.add(folder)
-        if not self._add_manifest(name, number + 1, [*merged, Merged(folder, finished[-1][0], size)]):
+        content = [asdict(m) for m in [*merged, Merged(folder, finished[-1][0], size)]]
+        if not self._manifests(name).add(number + 1, content):
             self._replaced.append((time.time(), folder))
             return False
-        self._replaced += [(time.time(), path) for path in [*taken, f"{self.path(name)}/_manifests/{number}.json"]]
+        self._made.add(self._manifests(name).path(number + 1))
+        self._replaced += [(time.time(), path) for path in [*taken, self._manifests(name).path(number)]]
         return True
 
     def _remove_replaced(self) -> None:
         due = [path for since, path in self._replaced if since + self.keep_replaced <= time.time()]
         self._replaced = [(since, path) for since, path in self._replaced if path not in due]
         for path in self._made.intersection(due):
-            hadoop_path, fs = self._hadoop(path)
+            hadoop_path, fs = file_system(self.spark, path)
             fs.delete(hadoop_path, True)
             self._made.discard(path)
 

@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same
 from conftest import duck_for
-from postpulse.plans import classifier, filtering, reports, store, text, topics, trends
+from postpulse.plans import classifier, filtering, maintenance, reports, store, text, topics, trends
 from postpulse.streaming import runs
 
 CASES = [
@@ -42,6 +42,8 @@ CASES = [
     (trends.top_hashtags_json, trends.TOP_HASHTAGS_JSON_SQL, ("payload",)),
     (trends.lateness_profile, trends.LATENESS_PROFILE_SQL, ()),
     (trends.trends_outbox, trends.TRENDS_OUTBOX_SQL, ("payload",)),
+    (topics.suggested_keywords, topics.SUGGESTED_KEYWORDS_SQL, ()),
+    (maintenance.posts_without_authors, maintenance.POSTS_WITHOUT_AUTHORS_SQL, ()),
     (store.users_after_run, store.USERS_AFTER_RUN_SQL, ()),
     (store.post_term_links, store.POST_TERM_LINKS_SQL, ()),
     (store.post_hashtag_links, store.POST_HASHTAG_LINKS_SQL, ()),

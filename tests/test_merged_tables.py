@@ -10,6 +10,7 @@ from compare import rows_of
 from postpulse.plans import store as batch_store
 from postpulse.plans.inputs import Enrichment
 from postpulse.session import new_work_dir
+from postpulse.sources.manifests import Manifests
 from postpulse.streaming import runs
 from postpulse.streaming.tables import BatchTables
 from test_streaming import land, same
@@ -66,7 +67,7 @@ def test_merge_that_breaks_off_changes_nothing(tables, monkeypatch):
         raise RuntimeError("simulated loss of the job before the merged folder is named")
 
     with monkeypatch.context() as patch:
-        patch.setattr(BatchTables, "_add_manifest", lost)
+        patch.setattr(Manifests, "add", lost)
         with pytest.raises(RuntimeError):
             tables.compact("t", SCHEMA)
     assert content(tables) == expected(5)
@@ -77,14 +78,14 @@ def test_merge_that_breaks_off_changes_nothing(tables, monkeypatch):
 def test_of_two_merges_one_gives_way(tables, monkeypatch):
     for batch_id in range(6):
         write(tables, batch_id)
-    other, add = BatchTables(tables.spark, tables.root), BatchTables._add_manifest
+    other, add = BatchTables(tables.spark, tables.root), Manifests.add
 
     def overtaken(self, *args):
-        if self is tables:
-            assert other.compact("t", SCHEMA)
+        monkeypatch.setattr(Manifests, "add", add)
+        assert other.compact("t", SCHEMA)
         return add(self, *args)
 
-    monkeypatch.setattr(BatchTables, "_add_manifest", overtaken)
+    monkeypatch.setattr(Manifests, "add", overtaken)
     assert not tables.compact("t", SCHEMA) and content(tables) == expected(6)
 
 
