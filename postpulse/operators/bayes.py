@@ -174,6 +174,20 @@ class NaiveBayesModel:
                                     F.col("log_likelihood") - F.lit(unseen[label])))
                        .alias(f"_g{i}") for i, (label, _, _) in enumerate(classes)]))
 
+    def word_weights(self, tokens: DataFrame, high: int = 4, low: int = 0) -> DataFrame | None:
+        """``tokens`` (token) with weight: how much more likely a token is in class ``high`` than in
+        ``low``, as a natural logarithm. None if the model lacks one of the classes."""
+        places = {label: i for i, (label, _, _) in enumerate(self.class_list())}
+        if not {high, low} <= places.keys():
+            return None
+
+        def log_likelihood(label: int) -> Column:
+            return F.coalesce(F.col(f"_g{places[label]}"), F.lit(0.0)) + F.lit(self.class_list()[places[label]][2])
+
+        gains = self.gain_table() if self.gains is None else self.gains
+        return (tokens.withColumn("feature", feature_of(F.col("token"))).join(gains, "feature", "left")
+                .select(*tokens.columns, (log_likelihood(high) - log_likelihood(low)).alias("weight")))
+
     def predict(self, df: DataFrame, keys: list[str], tokens: str = "tokens",
                 carry: list[str] | None = None,
                 max_broadcast_bytes: int = MAX_BROADCAST_MODEL_BYTES) -> DataFrame:

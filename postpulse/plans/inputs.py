@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import clean_text, tokenize
-from postpulse.operators.bayes import NaiveBayesModel
+from postpulse.operators.bayes import NaiveBayesModel, polarity_to_label
 from postpulse.operators.filters import first_delivery, quality_rule
 from postpulse.operators.records import direct_records, enrich
 from postpulse.operators.sentences import Lexicon
@@ -73,6 +73,16 @@ class Enrichment:
                       scorer=self.scorer, stop_words=self.stop_words)
 
 
+def accepted_labeled(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
+    """The accepted posts with the classifier's label and the columns ``carry`` of direct_records.
+
+    Sentences are not scored, and other columns don't reach the shuffle."""
+    terms, model = load_terms(spark, data_dir), train_model(spark, data_dir)
+    posts = direct_records(accepted_raw_posts(tables.read_posts(spark, data_dir), terms), terms)
+    posts = posts.select("id", *carry, model.tokens(clean_text("full_text")).alias("tokens"))
+    return model.predict(posts, ["id"], carry=list(carry)).withColumn("sentiment_ml", polarity_to_label(F.col("polarity")))
+
+
 def accepted_enriched(spark: SparkSession, data_dir: str,
                       enrichment: Enrichment | None = None) -> DataFrame:
     """The accepted posts of the whole landed table, enriched; one row per id."""

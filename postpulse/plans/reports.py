@@ -7,14 +7,15 @@ pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.formats import hour_floor
-from postpulse.functions.text import explode_elements
+from postpulse.functions.text import clean_text, explode_elements, tokenize
 from postpulse.operators.evaluate import label_to_polarity, ml_label_polarity
-from postpulse.plans.inputs import accepted_enriched
-from postpulse.sources.tables import read_stored_posts
+from postpulse.plans.inputs import accepted_enriched, accepted_labeled, accepted_raw_posts, train_model
+from postpulse.sources.tables import read_posts, read_stored_posts
+from postpulse.sources.terms import load_terms
 
 
 def _is(col: str, value: str):
@@ -38,7 +39,7 @@ def term_sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tracked hashtag (any case): uses, posts, and posts by classifier sentiment."""
-    posts = accepted_enriched(spark, data_dir)
+    posts = accepted_labeled(spark, data_dir, "hashtags")
     tags = posts.select("id", "sentiment_ml", F.col("hashtags.text").alias("tags"))
     per_post = (explode_elements(tags, "tags", "id", "sentiment_ml", alias="t")
                 .groupBy(F.lower(F.col("t")).alias("tag"), "id", "sentiment_ml")
@@ -52,7 +53,7 @@ def hashtag_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: latest name, accepted posts, active span and sentiment split."""
-    posts = accepted_enriched(spark, data_dir)
+    posts = accepted_labeled(spark, data_dir, "created_at", "user")
     return (posts.groupBy(F.col("user.id").alias("user_id")).agg(
         F.max(F.struct("created_at", "id", F.col("user.screen_name").alias("screen_name")))
         .alias("latest"),
@@ -64,6 +65,33 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                 "first_at", "last_at", "n_positive", "n_negative"))
 
 
+WORD_EFFECTS = "term_id int, side string, rank int, token string, n long, share double, share_all double, effect double"
+
+
+def topic_sentiment_words(spark: SparkSession, data_dir: str, per_side: int = 10) -> DataFrame:
+    """The words that make each topic's accepted posts read more positive, or more negative, than all accepted posts.
+
+    A word's effect is its share of the topic's words, less its share of all words, times
+    its weight in the classifier."""
+    terms, model = load_terms(spark, data_dir), train_model(spark, data_dir)
+    words = F.filter(tokenize(clean_text("text")), lambda token: token != "")
+    posts = (accepted_raw_posts(read_posts(spark, data_dir), terms)
+             .select(F.transform(terms.categorize(F.col("text")), lambda c: c["id"]).alias("terms"), words.alias("words")).checkpoint())
+    tokens = posts.select("terms", F.explode("words").alias("token"))
+    weights = model.word_weights(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_all")))
+    if weights is None:
+        return spark.createDataFrame([], WORD_EFFECTS)
+    total = posts.agg(F.sum(F.size("words"))).first()[0]
+    totals = posts.select(F.explode("terms").alias("term_id"), F.size("words").alias("size")).groupBy("term_id").agg(F.sum("size").alias("total"))
+    counts = tokens.select(F.explode("terms").alias("term_id"), "token").groupBy("term_id", "token").agg(F.count(F.lit(1)).alias("n"))
+    share, share_all = F.col("n") / F.col("total"), F.col("n_all") / F.lit(total)
+    effects = (counts.join(weights, "token").join(totals, "term_id")
+               .select("term_id", "token", "n", share.alias("share"), share_all.alias("share_all"), ((share - share_all) * F.col("weight")).alias("effect"))
+               .where("effect <> 0").withColumn("side", F.when(F.col("effect") > 0, "positive").otherwise("negative")))
+    rank = F.row_number().over(Window.partitionBy("term_id", "side").orderBy(F.desc(F.abs("effect")), "token"))
+    return effects.withColumn("rank", rank).where(F.col("rank") <= per_side).select("term_id", "side", "rank", "token", "n", "share", "share_all", "effect")
+
+
 def stored_analyzer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts counted by both stored labels, with whether their polarities agree."""
     posts = read_stored_posts(spark, data_dir)

@@ -107,3 +107,26 @@ def test_sentiment_reports(spark, rules, accepted):
     assert_rows(reports.user_activity_summary(spark, rules.folder), [
         (k, max(v, key=lambda p: (p["created_at"], p["id"]))["user"]["screen_name"], len(v), min(p["created_at"] for p in v), max(p["created_at"] for p in v),
          n(v, "POSITIVE"), n(v, "NEGATIVE")) for k, v in users.items()])
+
+
+def test_words_behind_topic_sentiment(spark, rules, accepted):
+    words, everywhere = defaultdict(Counter), Counter()
+    for p in accepted:
+        own = [t for t in tokens(p["full_text"]) if t]
+        everywhere.update(own)
+        for c in p["categories"]:
+            words[c["id"]].update(own)
+    expected = {}
+    for term, own in words.items():
+        effects = {t: (n / own.total() - everywhere[t] / everywhere.total())
+                   * (rules.model.log_likelihood(4, feature(t)) - rules.model.log_likelihood(0, feature(t))) for t, n in own.items()}
+        for side, sign in (("positive", 1), ("negative", -1)):
+            best = sorted((-sign * e, t) for t, e in effects.items() if sign * e > 0)[:10]
+            expected |= {(term, side, i + 1): -sign * e for i, (e, _) in enumerate(best)}
+            effects_of = effects
+        expected |= {(term, t): (n, effects_of[t]) for t, n in own.items()}
+    found = reports.topic_sentiment_words(spark, rules.folder).collect()
+    assert {k for k in expected if len(k) == 3} == {(r.term_id, r.side, r.rank) for r in found}
+    for r in found:
+        assert r.effect == pytest.approx(expected[r.term_id, r.side, r.rank], rel=1e-7)
+        assert (r.n, r.effect) == pytest.approx(expected[r.term_id, r.token], rel=1e-7)
