@@ -32,8 +32,8 @@ CAPACITY, END_ID = 1024, 2
 #: Large lengths are rounded up to at most so many sizes. Lengths count as large over these shares of a
 #: sequence; a plan is made for each, and the shortest plan is used.
 GROUPS, LARGE_OVER = 128, (1 / 2, 1 / 3)
-#: Words whose ids a Python worker remembers, about 25 MB, the longest that it does, and texts whose pieces it sends on together.
-REMEMBERED, LONGEST_WORD, TEXTS = 1 << 17, 64, 256
+#: Words whose ids a Python worker remembers, about 50 MB, the longest that it does, and texts whose pieces it sends on together.
+REMEMBERED, LONGEST_WORD, TEXTS = 1 << 18, 64, 256
 
 
 class Run(NamedTuple):
@@ -192,7 +192,10 @@ class ByteEncoder:
     begins a new token, so what lies between such spaces is encoded by itself.
     """
 
-    boundary, wide_space = re.compile(r"(?<=\S) "), re.compile(r"^ |\s ")
+    boundary = re.compile(r"(?<=\S) ")
+    #: White space before a space, where words can't simply be parted. Looking for each is faster than one pattern.
+    wide_spaces = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
+    wide_ascii_spaces = [s for s in wide_spaces if s.isascii()]
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, path: str):
@@ -223,7 +226,8 @@ class ByteEncoder:
         if self.special.search(text):
             found = self.encoding.encode(text, allowed_special="all")
             return struct.pack(f"<{len(found)}I", *found)
-        first, *others = self.boundary.split(text) if self.wide_space.search(text) else text.split(" ")
+        wide = text.startswith(" ") or any(s in text for s in (self.wide_ascii_spaces if text.isascii() else self.wide_spaces))
+        first, *others = self.boundary.split(text) if wide else text.split(" ")
         known = self.known
         return self.ids(first) + b"".join([known.get(c) or self.after_space(c) for c in others])
 
