@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.formats import hour_floor
 from postpulse.functions.text import clean_text, explode_elements, tokenize
+from postpulse.operators.coordination import LEAST_WORDINGS, WITHIN, coordinated_groups, coordinated_links, wording
 from postpulse.operators.evaluate import label_to_polarity, ml_label_polarity
+from postpulse.operators.filters import first_delivery, has_long_text, is_original
+from postpulse.plans.filtering import UTF16_LENGTH_SQL
 from postpulse.plans.inputs import accepted_enriched, accepted_labeled, accepted_raw_posts, train_model
+from postpulse.plans.text import CLEANED_TEXT_SQL
 from postpulse.sources.tables import read_posts, read_stored_posts
 from postpulse.sources.terms import load_terms
 
@@ -92,6 +96,18 @@ def topic_sentiment_words(spark: SparkSession, data_dir: str, per_side: int = 10
     return effects.withColumn("rank", rank).where(F.col("rank") <= per_side).select("term_id", "side", "rank", "token", "n", "share", "share_all", "effect")
 
 
+def coordinated_authors(spark: SparkSession, data_dir: str, least_wordings: int = LEAST_WORDINGS, within: int = WITHIN) -> DataFrame:
+    """Groups of accounts that repeatedly post the same wording within a day, to keep campaigns out of sentiment figures.
+
+    Retweets and short texts don't count, nor do posts whose wording is empty or whose author is unknown."""
+    posts = first_delivery(read_posts(spark, data_dir).select("id", "received_at", "created_at", "is_retweet", "text", "user.id"
+                                                              ).toDF("id", "received_at", "created_at", "is_retweet", "text", "author"))
+    worded = (posts.where(is_original() & has_long_text() & F.col("author").isNotNull())
+              .select("author", "created_at", wording("text").alias("wording")).where("wording <> ''"))
+    hashed = worded.withColumn("wording", F.unhex(F.md5("wording")))
+    return coordinated_groups(coordinated_links(hashed, least_wordings, within))
+
+
 def stored_analyzer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts counted by both stored labels, with whether their polarities agree."""
     posts = read_stored_posts(spark, data_dir)
@@ -111,3 +127,20 @@ select sentiment, sentiment_ml, count(*) as n,
        as agree
 from stored_posts group by sentiment, sentiment_ml
 """
+
+COORDINATED_AUTHORS_SQL = f"""
+with recursive first_rows as (
+  select * from posts_raw qualify row_number() over (partition by id order by received_at) = 1),
+worded as (
+  select "user".id as author, created_at, trim(regexp_replace({CLEANED_TEXT_SQL}, ' +', ' ', 'g'), ' ') as wording
+  from first_rows where is_retweet = false and {UTF16_LENGTH_SQL} > 50 and "user".id is not null),
+links as (
+  select a.author as one, b.author as other
+  from worded a join worded b on a.wording = b.wording and a.author <> b.author
+       and abs(epoch_us(a.created_at) - epoch_us(b.created_at)) <= 86400000000
+  where a.wording <> '' group by all having count(distinct a.wording) >= 2),
+reached as (
+  select one as author, one as other from links union select r.author, l.other from reached r join links l on l.one = r.other),
+grouped as (select author, min(other) as group_id, count(*) as n_authors from reached group by author)
+select author as user_id, group_id, n_authors, (select count(*) from links where one = author) as n_linked from grouped
+"""

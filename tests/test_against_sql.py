@@ -52,6 +52,7 @@ CASES = [
     (store.wire_rejects, store.WIRE_REJECTS_SQL, ()),
     (store.decoded_wire_posts, store.DECODED_WIRE_POSTS_SQL, ()),
     (reports.stored_analyzer_agreement, reports.STORED_ANALYZER_AGREEMENT_SQL, ()),
+    (reports.coordinated_authors, reports.COORDINATED_AUTHORS_SQL, ()),
     (runs.landed_posts, runs.LANDED_POSTS_SQL, ()),
     (runs.wire_positions, runs.WIRE_POSITIONS_SQL, ()),
     (runs.trend_stream_job, trends.TOP_HASHTAGS_SQL, ()),
