@@ -109,6 +109,15 @@ class PostStore:
         unsent = batch.join(self.tables.read_batch("replaced", DELIVERY, batch_id).select("id"), "id", "left_anti")
         self._write("feed", store.feed_messages(unsent, self.channel), batch_id)
 
+    def changes(self, batch_id: int) -> DataFrame:
+        """What a written batch changed: its posts with the sign 1, and the stored deliveries that they replace with -1."""
+        batch = self.tables.read_batch("enriched", ENRICHED_POST, batch_id)
+        bounds = batch.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+        in_range = F.col("id").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+        gone = (self._read("enriched", before=batch_id).where(in_range).join(batch.select("id"), "id", "left_semi")
+                .join(self._read("replaced", before=batch_id).where(in_range), ["id", "received_at"], "left_anti"))
+        return batch.withColumn("sign", F.lit(1)).unionByName(gone.withColumn("sign", F.lit(-1)))
+
     def compact(self) -> None:
         """Merge the finished batches of every table. May run while a job writes further ones."""
         for name, (schema, key) in TABLES.items():

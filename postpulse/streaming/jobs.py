@@ -19,6 +19,7 @@ from postpulse.functions.avro import SCHEMA_ID, decode_message, encode_message
 from postpulse.operators.filters import first_delivery, quality_rule
 from postpulse.operators.records import bad_wire_records, from_wire, to_wire
 from postpulse.plans.inputs import Enrichment
+from postpulse.streaming.alerts import AlertStore
 from postpulse.streaming.fan_out import PostStore
 from postpulse.streaming.tables import COMPACT_EVERY, BatchTables, Compactor
 from postpulse.streaming.trends import TrendStore, start_trend_query
@@ -78,9 +79,9 @@ def accepted_posts(batch: DataFrame, enrichment: Enrichment) -> DataFrame:
 def start_direct_job(spark: SparkSession, posts: DataFrame, enrichment: Enrichment,
                      post_store: PostStore, trend_store: TrendStore | None,
                      checkpoint_root: str, trigger: dict | None = None,
-                     compact_every: int = COMPACT_EVERY) -> RunningJob:
-    """Follow landed posts: accept, enrich, store and publish; trends alongside."""
-    compactor = Compactor(post_store, compact_every)
+                     compact_every: int = COMPACT_EVERY, alert_store: AlertStore | None = None) -> RunningJob:
+    """Follow landed posts: accept, enrich, store and publish, and raise alerts; trends alongside."""
+    compactors = [Compactor(s, compact_every) for s in (post_store, alert_store) if s is not None]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -88,11 +89,14 @@ def start_direct_job(spark: SparkSession, posts: DataFrame, enrichment: Enrichme
             accepted = post_store.first_deliveries(accepted_posts(batch, enrichment), batch_id, _id_bounds(batch))
             enriched = enrichment.enrich_direct(accepted, ["id"], carry=["received_at"])
             post_store.write_batch(enriched, batch_id)
-            compactor.after(batch_id)
+            if alert_store is not None:
+                alert_store.write_batch(post_store.changes(batch_id), batch_id)
+            for compactor in compactors:
+                compactor.after(batch_id)
         finally:
             batch.unpersist()
 
-    job = RunningJob(compactors=[compactor])
+    job = RunningJob(compactors=list(compactors))
     job.queries.append(
         posts.writeStream.option("checkpointLocation", f"{checkpoint_root}/direct")
         .foreachBatch(process).trigger(**(trigger or DIRECT_TRIGGER)).start())

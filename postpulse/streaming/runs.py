@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.plans.inputs import Enrichment
 from postpulse.session import new_work_dir
 from postpulse.sources import tables
+from postpulse.streaming.alerts import AlertStore
 from postpulse.streaming.fan_out import PostStore
 from postpulse.streaming.jobs import (MessageLog, MessageOutbox, WireLog, WireOutbox, start_consumer_job,
                                       start_direct_job, start_producer_job)
@@ -61,6 +62,22 @@ def fan_out_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.sink_counts()
 
 
+def run_alerts(spark: SparkSession, data_dir: str, source: str | None = None, root: str | None = None,
+               max_files_per_trigger: int | None = None, enrichment: Enrichment | None = None) -> tuple[PostStore, AlertStore]:
+    """Run the direct job with its alerts, without trends, until caught up."""
+    root = root or new_work_dir(spark, "alert-job")
+    store, alerts = post_store_for(spark, data_dir, root), AlertStore(spark, f"{root}/alerts")
+    posts = post_stream(spark, source or tables.stream_path(spark, data_dir, "posts_raw"), max_files_per_trigger)
+    start_direct_job(spark, posts, enrichment or Enrichment(spark, data_dir), store, None, f"{root}/checkpoints", CATCH_UP,
+                     alert_store=alerts).wait()
+    return store, alerts
+
+
+def topic_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative posts per topic and hour against the day before, and whether the hour raised an alert."""
+    return run_alerts(spark, data_dir)[1].shifts()
+
+
 def trend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend stream's top ten per window after it has caught up."""
     root = new_work_dir(spark, "trend-job")
