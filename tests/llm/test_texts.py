@@ -3,6 +3,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -115,6 +116,19 @@ def test_shards_hold_equal_texts_together(docs, none):
     assert sharding.sharded(none).count() == 0
 
 
+@pytest.mark.parametrize("cells", [2, 7, 1 << 16])
+def test_largest_shard_is_as_small_as_whole_groups_allow(spark, cells):
+    draw = np.random.default_rng(cells)
+    sizes = draw.integers(1, 100, 60)
+    sizes[draw.integers(60)] = 900  # a large group of copies
+    hashes = np.sort(np.concatenate([draw.integers(0, 1 << 63, 40), draw.integers(5000, 6000, 20)]))
+    groups = spark.createDataFrame(list(zip(hashes.tolist(), sizes.tolist(), strict=True)), "hash long, size long")
+    firsts = sharding.first_hashes(groups, 4, cells)
+    largest = max(sum(part) for part in np.split(sizes, np.searchsorted(hashes, firsts)))
+    ways = (np.split(sizes, cuts) for cuts in combinations(range(1, 60), 3))
+    assert largest == min(max(part.sum() for part in way) for way in ways) and len(firsts) <= 3
+
+
 def test_shards_hold_whole_documents(docs):
     found = sharding.sharded(docs, shards=4).select("document.*")
     assert found.columns == docs.columns and Counter(map(tuple, found.collect())) == Counter(DOCUMENTS)
