@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.quality import SPACE
 from postpulse.llm.url_filter import CAPITALS, SMALL
-from postpulse.session import new_work_dir
+from postpulse.llm.word_blocks import (ANSWERS, BLOCK, QUESTIONS, Block, answered, as_batch, corpus_counts, each_block, summed,
+                                        with_answers, word_blocks)
 from postpulse.sources.tables import read_table
 
 #: Counts above this are trusted as they are; those up to it are discounted.
@@ -100,31 +105,80 @@ def scored(tokens: DataFrame, folder: str, model: dict[str, float]) -> DataFrame
             .withColumn("log_p", F.coalesce("log_p", F.coalesce("log_backoff", F.lit(0.0)) + log_word)))
 
 
-def text_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _factors(ratios: dict[int, float]) -> np.ndarray:
+    """What is kept of each occurrence of an n-gram that occurs 0, 1, 2, ... times; the last number holds for all above."""
+    return np.array([1.0, *(ratios[r] for r in range(1, TRUSTED_OVER + 1)), 1.0])
+
+
+def text_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", block_size: int = BLOCK) -> DataFrame:
     """Log10 probability of every text under a model of the texts that are not held out.
 
     One row per document: doc_id, held_out, n_tokens, n_known, train_tokens,
     base_score (smoothed word frequencies) and score (the model). A text is held
     out when the CRC-32 of its id is divisible by 10; a null id counts as empty
     text there. Null texts have one token, the end.
+
+    The model is that of ``trained``, but no table has a row for each token: blocks of texts
+    ask for the counts of their words and pairs, then for the back-off weights of their contexts.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
     name = F.coalesce(F.col(id_column).cast("string"), F.lit(""))
-    docs = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(name, text).alias("key"),
-                       (F.crc32(name) % 10 == 0).alias("held_out"), text.alias("text"))
-    folder = new_work_dir(docs.sparkSession, "language-model")
-    model = trained(word_pairs(docs.filter("not held_out").select("text")), folder)
-    n, v = model["n"], model["v"]
-    base = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (n + 0.1 * (v + 1)))
-    tokens = word_pairs(docs.select("key", "text"))
-    scores = scored(tokens, folder, model).groupBy("key").agg(
-        F.count(F.lit(1)).alias("n_tokens"), F.count("n").alias("n_known"),
-        F.sum(base).alias("base_score"), F.sum("log_p").alias("score"))
-    copies = docs.groupBy("key", "doc_id", "held_out").agg(F.count(F.lit(1)).alias("rows"))
-    each = [(F.col(c) / F.col("rows")).cast(t).alias(c) for c, t in
-            (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))]
-    return (copies.join(scores, "key").withColumn("_row", F.explode(F.sequence(F.lit(1), "rows")))
-            .select("doc_id", "held_out", *each[:2], F.lit(n).cast("long").alias("train_tokens"), *each[2:]))
+    blocks = word_blocks(docs.select(F.col(id_column).alias("doc_id"), (F.crc32(name) % 10 == 0).alias("held_out"),
+                                     F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text")), block_size)
+    parts = max(8, blocks.count())
+    counts = corpus_counts(blocks, parts)
+    tallies = {r["size"]: r["tally"] for r in counts.where("tally is not null").groupBy("size").agg(
+        F.array(*[F.sum(F.col("tally")[i]) for i in range(TRUSTED_OVER + 3)]).alias("tally")).collect()}
+    ratios = {size: discounts(dict(enumerate(tallies.get(size, [0] * 8)[:-2], 1))) for size in (1, 2)}
+    of_words, of_pairs = _factors(ratios[1]), _factors(ratios[2])
+    *few, v, n = tallies.get(1, [0] * 8)
+    unknown = (1 + sum(r * few[r - 1] * (1 - ratio) for r, ratio in ratios[1].items())) / (n + 1)
+    last = TRUSTED_OVER + 1
+
+    def seen(block: Block, batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts of the block's words, their probabilities, and counts of its pairs."""
+        (words,), (pairs,) = (block.answers(size, batch["counts"][row].values, np.int64) for size in (1, 2))
+        return words, np.where(words > 0, words * of_words[np.minimum(words, last)] / (n + 1), unknown), pairs
+
+    def followers(block: Block, batch: pa.RecordBatch, row: int) -> Iterator[tuple]:
+        """For each context, the block's share of what its pairs lose and of the probability of their
+        words, and whether the block has an unseen pair. A pair is shared among blocks by its occurrences."""
+        words, p, pairs = seen(block, batch, row)
+        lost = block.pair_counts * (1 - of_pairs[np.minimum(pairs, last)])
+        lower = p[block.word] * block.pair_counts / np.maximum(pairs, 1)
+        shares = [np.bincount(block.before, x, len(words)) for x in (lost, lower, pairs == 0)]
+        return block.questions(1, parts, *shares)
+
+    def left_over(group: pa.Table) -> pa.Table:
+        """What a context's pairs lose, and the probability of their words. A block without unseen pairs only learns whether they lose anything."""
+        ends, of, asked, sums = summed(group, np.float64, 3)
+        lost, lower = sums[:, of]
+        unseen = asked[2] > 0
+        answers = np.stack([np.where(unseen, lost, lost > 0), np.where(unseen, lower, 0)])
+        return pa.Table.from_batches([as_batch(answered(group, ends, answers), ANSWERS)])
+
+    def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                block = Block(batch, row)
+                words, p, pairs = seen(block, batch, row)
+                lost, lower = block.answers(1, batch["contexts"][row].values, np.float64, 2)
+                # A context whose pairs lose nothing gives up one part more than it has.
+                whole = words + (lost == 0)
+                backoff = np.where(lost == 0, 1, lost) / whole / np.maximum(1 - lower, unknown)
+                log_p = np.log10(np.where(pairs > 0, pairs * of_pairs[np.minimum(pairs, last)] / whole[block.before],
+                                          backoff[block.before] * p[block.word]))
+                base = np.log10((words + 0.1) / (n + 0.1 * (v + 1)))
+                starts = block.ends - block.lengths + 1
+                sums = [np.add.reduceat(x, starts) for x in ((words > 0).astype(np.int64)[block.text], base[block.text], log_p[block.pair_of])]
+                columns = [block.doc_ids, block.held_out, block.lengths, sums[0], np.full(len(starts), n, np.int64), *sums[1:]]
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+
+    kind = docs.schema[id_column].dataType.simpleString()
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    known = with_answers(blocks, counts, "counts")
+    contexts = known.mapInArrow(each_block(followers, QUESTIONS), QUESTIONS).groupBy("size", "part").applyInArrow(left_over, ANSWERS)
+    return with_answers(known, contexts, "contexts").mapInArrow(
+        scores, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,3 +209,18 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark, sf001, docs, none
     found = katz.text_scores(docs).collect()
     assert Counter((r.doc_id, r.n_tokens) for r in found) == Counter((r[0], len(words(r[1])) + 1) for r in DOCUMENTS)
     assert katz.text_scores(none).count() == 0
+
+
+def test_scores_of_many_blocks_equal_the_stored_model(spark, docs, tmp_path):
+    """Texts are scored in blocks of few words, so that most words and pairs are counted over several blocks."""
+    table = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text")
+    found = {r.doc_id: r for r in katz.text_scores(table, block_size=100).collect()}
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = katz.trained(katz.word_pairs(table.filter(~held_out).select("text")), str(tmp_path))
+    expected = (katz.scored(katz.word_pairs(table), str(tmp_path), model).groupBy("doc_id")
+                .agg(F.count("*").alias("n_tokens"), F.count("n").alias("n_known"), F.sum("log_p").alias("score")).collect())
+    assert len(found) == len(expected) == len(DOCUMENTS)
+    for r in expected:
+        own = found[r.doc_id]
+        assert (own.n_tokens, own.n_known, own.train_tokens) == (r.n_tokens, r.n_known, model["n"])
+        assert own.score == pytest.approx(r.score, rel=1e-9)
