@@ -41,10 +41,18 @@ def feature_of(token: Column) -> Column:
 
 
 def hash_features(df: DataFrame, keys: list[str], tokens: str = "tokens") -> DataFrame:
-    """Raw term counts per key: keys, feature, tf. Keys with no tokens give no rows."""
-    return (explode_elements(df, tokens, *keys, alias="_tok")
-            .groupBy(*keys, feature_of(F.col("_tok")).alias("feature"))
-            .agg(F.count(F.lit(1)).alias("tf")))
+    """Raw term counts of each row: keys, feature, tf. Rows with no tokens give no rows.
+
+    ``keys`` must identify rows. Counts are made within the row, so no key is shuffled or held once for each token.
+    """
+    ordered = df.select(*keys, F.array_sort(F.transform(tokens, feature_of)).alias("_f"))
+    # Places (from 1) at which the run of a feature ends; none without tokens.
+    ends = F.filter(F.sequence(F.lit(1), F.size("_f")), lambda i: ~F.get("_f", i).eqNullSafe(F.get("_f", i - 1)))
+    runs = ordered.select(*keys, "_f", ends.alias("_ends"))
+    counted = F.transform("_ends", lambda end, n: F.struct(
+        F.get("_f", end - 1).alias("feature"),
+        (end - F.when(n > 0, F.get("_ends", n - 1)).otherwise(0)).cast("long").alias("tf")))
+    return explode_elements(runs, counted, *keys, alias="_run").select(*keys, "_run.*")
 
 
 def polarity_to_label(polarity: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from murmur import feature
 from postpulse.functions.text import clean_text, tokenize
-from postpulse.operators.bayes import NUM_FEATURES, NaiveBayesModel, feature_of
+from postpulse.operators.bayes import NUM_FEATURES, NaiveBayesModel, feature_of, hash_features
 from postpulse.plans.inputs import training_documents
 from postpulse.sources.training import read_training_table
 
@@ -91,3 +91,11 @@ def test_save_and_load_give_the_same_predictions(spark, sf0001, tmp_path):
     a = model.predict(posts, ["text"])
     b = loaded.predict(posts, ["text"])
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_features_are_counted_within_the_row(spark):
+    rows = spark.createDataFrame([(1, ["b", "a", "b", ""]), (2, []), (3, None), (4, ["a"])], "id long, tokens array<string>")
+    counted = hash_features(rows, ["id"])
+    expected = spark.createDataFrame([(1, "b", 2), (1, "a", 1), (1, "", 1), (4, "a", 1)], "id long, token string, tf long")
+    assert sorted(counted.collect()) == sorted(expected.select("id", feature_of(F.col("token")), "tf").collect())
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
