@@ -45,7 +45,8 @@ def cross_validate(docs: DataFrame, smoothings: Sequence[float] = SMOOTHINGS, fo
     def gain(label: int, smoothing: float):
         return F.coalesce(F.sum(F.log(F.col(f"n{label}") + smoothing)), F.lit(0.0)).alias(f"g{label}_{smoothings.index(smoothing)}")
 
-    scored = (words.join(others, ["removed", "fold", "feature"], "left").groupBy("removed", "fold", "row", "label")
+    # A row's words meet before they are added up: tasks of the join would hold sums for nearly every single word.
+    scored = (words.join(others, ["removed", "fold", "feature"], "left").repartition("row").groupBy("removed", "fold", "row", "label")
               .agg(F.count("feature").alias("length"), *[gain(i, s) for i in range(len(labels)) for s in smoothings]))
     right = []
     for s, smoothing in enumerate(smoothings):
