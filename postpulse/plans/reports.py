@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.formats import hour_floor
 from postpulse.functions.text import clean_text, explode_elements, tokenize
-from postpulse.operators.coordination import LEAST_WORDINGS, WITHIN, coordinated_groups, coordinated_links, wording
+from postpulse.operators.coordination import LEAST_WORDINGS, WITHIN, author_groups, wording
 from postpulse.operators.evaluate import label_to_polarity, ml_label_polarity
 from postpulse.operators.filters import first_delivery, has_long_text, is_original
 from postpulse.plans.filtering import UTF16_LENGTH_SQL
@@ -105,7 +105,7 @@ def coordinated_authors(spark: SparkSession, data_dir: str, least_wordings: int
     worded = (posts.where(is_original() & has_long_text() & F.col("author").isNotNull())
               .select("author", "created_at", wording("text").alias("wording")).where("wording <> ''"))
     hashed = worded.withColumn("wording", F.unhex(F.md5("wording")))
-    return coordinated_groups(coordinated_links(hashed, least_wordings, within))
+    return author_groups(hashed, least_wordings, within)
 
 
 def stored_analyzer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

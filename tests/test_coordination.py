@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from postpulse.operators.coordination import coordinated_groups, coordinated_links, wording
+from postpulse.operators.coordination import author_groups, coordinated_groups, coordinated_links, wording
 
 START = dt.datetime(2026, 3, 2)
 POST = "author long, wording string, created_at timestamp"
@@ -32,9 +32,20 @@ def test_links_equal_those_of_all_pairs(spark, least, within):
             posts += [(author, w, START + dt.timedelta(seconds=within, microseconds=late)), (author + 100, w, START)]
     # A greeting that everybody posts connects nobody by itself.
     posts += [(1000 + i, "good morning", START) for i in range(300)]
-    got = {tuple(r) for r in coordinated_links(spark.createDataFrame(posts, POST), least, within).select("low", "high").collect()}
+    table = spark.createDataFrame(posts, POST)
+    links = coordinated_links(table, least, within)
+    got = {tuple(r) for r in links.select("low", "high").collect()}
     assert got == expected_links(posts, least, within)
     assert (101, 201) in got and (102, 202) not in got and len(got) > 5
+    assert sorted(author_groups(table, least, within).collect()) == sorted(coordinated_groups(links).collect())
+
+
+@pytest.mark.parametrize("n", [2, 5000])
+def test_links_of_common_greetings_are_counted(spark, n):
+    # Everybody posts the same three greetings, which links each author with all others.
+    posts = spark.range(3 * n).selectExpr(f"id % {n} as author", f"string(id div {n}) as wording", "timestamp_seconds(id) as created_at")
+    groups = author_groups(posts).collect()
+    assert len(groups) == n and {tuple(r)[1:] for r in groups} == {(0, n, n - 1)}
 
 
 def test_groups(spark):
