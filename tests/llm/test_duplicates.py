@@ -160,3 +160,44 @@ def test_only_similar_lines_suppress_comparisons():
     # The middle line is near neither of the others, which are near each other.
     texts = ["one two three four five six", "six five four three two one", "one two three four five sip"]
     assert line_dedup.linked_under_keys(np.zeros(3, dtype=np.int64), texts) == [(0, 2)]
+
+
+def test_lines_with_a_common_phrase_are_not_all_compared():
+    # Made-up lines that share one phrase and nothing else, and one of them with a changed start.
+    rng = np.random.default_rng(6)
+    lines = ["".join(rng.choice(list("abcdefgh "), 90)) + " all rights reserved" for _ in range(300)]
+    lines.append("x" + lines[7][1:])
+    found = line_dedup.Lines(lines)
+    sizes = found.ends - found.starts
+    line, place, keys = line_dedup.least_runs(found.codes_of(np.arange(len(lines))), sizes, 12)
+    around = (place << 16 | sizes[line] - place).astype(np.int32)
+    order = np.lexsort((line, keys))
+    groups, members = line_dedup.meetings(keys[order], line[order], around[order])
+    together = {g: set(members[groups == g].tolist()) for g in groups}
+    assert any({7, 300} <= g for g in together.values())
+    assert sum(len(g) ** 2 for g in together.values()) < 300 ** 2 / 10
+
+
+def test_near_lines_with_changed_characters_are_found(spark):
+    # Made-up lines of 40 to 300 characters, each with a copy in which one character of twenty differs.
+    rng = np.random.default_rng(8)
+    letters = list("abcdefghijklmnoprstuvw")
+    lines = []
+    for _ in range(200):
+        words = ["".join(rng.choice(letters, rng.integers(3, 9))) for _ in range(rng.integers(7, 45))]
+        copy = list(line := " ".join(words))
+        for at in rng.choice(len(copy), len(copy) // 20, replace=False):
+            copy[at] = "z"
+        lines += [line, "".join(copy)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = line_dedup.without_repeated_lines(docs).filter("n_removed = 1").count()
+    assert 190 <= removed <= 200
+
+
+def test_similarity_equals_the_plain_edit_distance():
+    rng = np.random.default_rng(9)
+    texts = ["".join(rng.choice(list("ab\u00fc\U0001f600"), rng.integers(1, 40))) for _ in range(60)]
+    texts += [t[:i] + "b" + t[i + 1:] for i, t in enumerate(texts[:30])]
+    left, right = np.array(list(combinations(range(len(texts)), 2))).T
+    expected = [5 * plain_distance(texts[i], texts[j]) <= max(len(texts[i]), len(texts[j])) for i, j in zip(left, right, strict=True)]
+    assert line_dedup.similar(texts, left, right).tolist() == expected and sum(expected) > 20
