@@ -162,6 +162,22 @@ def test_only_similar_lines_suppress_comparisons():
     assert line_dedup.linked_under_keys(np.zeros(3, dtype=np.int64), texts) == [(0, 2)]
 
 
+def test_many_pairs_of_a_large_group_are_compared_together(monkeypatch):
+    # Made-up lines under one key, none of them near another.
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list("abcdefghijklmnop "), 60)) for _ in range(200)]
+    compared, similar = [], line_dedup.similar
+
+    def recorded(texts, left, right):
+        compared.append(list(zip(left.tolist(), right.tolist(), strict=True)))
+        return similar(texts, left, right)
+
+    monkeypatch.setattr(line_dedup, "similar", recorded)
+    assert line_dedup.linked_under_keys(np.zeros(200, dtype=np.int64), texts) == []
+    assert sorted(pair for pairs in compared for pair in pairs) == list(combinations(range(200), 2))
+    assert len(compared) < 20
+
+
 def test_lines_with_a_common_phrase_are_not_all_compared():
     # Made-up lines that share one phrase and nothing else, and one of them with a changed start.
     rng = np.random.default_rng(6)
